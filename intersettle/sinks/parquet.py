@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def slice_path(table: str, partition: dict[str, object]) -> str:
@@ -89,7 +90,7 @@ def cap_files(df: DataFrame, max_files: int | None, partition_by: list[str] | No
     schema = df.select(*partition_by).schema
     table = spark.createDataFrame(
         [(*k, first, n) for k, (first, n) in slots.items()],
-        schema.add("_first", "int").add("_slots", "int"),
+        schema.add("_first", T.IntegerType()).add("_slots", T.IntegerType()),
     )
     keyed = df.join(
         F.broadcast(table), [df[c].eqNullSafe(table[c]) for c in partition_by], "left"

@@ -151,6 +151,7 @@ def close_scope(
     scoped = grouped_calls.where(
         (F.col("settle_month") == F.lit(cycle)) & route_scope(F.col("route_id"), bureau, rules)
     )
+    # One cycle id, grouped: at most one row by construction.
     cycles = valid_cycles(billing_cycle.where(F.col("billing_cycle_id") == F.lit(cycle)))
     scoped = scoped.join(
         F.broadcast(cycles), F.col("settle_month") == F.col("_valid_cycle"), "left_semi"
@@ -456,7 +457,7 @@ def all_bureaus_day(
         F.array(*[F.lit(b) for b in rules.close_bureaus]),
     ).otherwise(F.array(F.col("route_id").cast("int")))
     rows = grouped_calls.join(
-        F.broadcast(valid_cycles(billing_cycle)),
+        valid_cycles(billing_cycle),
         F.col("settle_month") == F.col("_valid_cycle"),
         "left_semi",
     )

@@ -1,8 +1,12 @@
 """Join helpers.
 
-``bounded_broadcast`` marks a side for broadcast only after proving it holds at
-most ``max_rows`` rows; otherwise the join stays a shuffled join, where
-adaptive execution can still switch strategy or split skewed partitions.
+Joins to plain dimension scans carry no hint: Spark's join selection checks
+their size against the broadcast threshold from file statistics, and
+adaptive execution checks again with runtime sizes, falling back to a
+shuffled join for a side that has grown. An explicit ``broadcast`` is used
+only where the optimizer's estimate is far too high for a side whose size is
+bounded by something cheaper to check (``broadcast_bounded_by``), or where
+the side holds one row by construction (``attach_row``).
 """
 
 from __future__ import annotations
@@ -20,9 +24,10 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+def broadcast_bounded_by(df: DataFrame, bound: DataFrame, max_rows: int) -> DataFrame:
+    """``broadcast(df)`` when ``bound``, a table whose row count bounds that
+    of ``df``, holds at most ``max_rows`` rows; else ``df`` unchanged."""
+    return F.broadcast(df) if row_count_at_most(bound, max_rows) else df
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

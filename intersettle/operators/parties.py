@@ -11,13 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intersettle.operators.joins import bounded_broadcast
 from intersettle.rules import DEFAULT_RULES, SettlementRules
 
-# Party tables hold a few thousand carriers; above this many flag rows the
-# join falls back to a shuffled join instead of a broadcast.
-MAX_BROADCAST_PARTIES = 2_000_000
-
 
 def party_flags(parties: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
     """One row of billing flags per settlement party id.
@@ -90,13 +85,14 @@ def with_party_flags(
 ) -> DataFrame:
     """Attach the party flags of ``carrier_col`` to every row; unknown parties get false.
 
-    ``flags`` has one row per id, so the left join keeps the row count. The
-    flag table is broadcast when it is proven small and shuffled otherwise.
+    ``flags`` has one row per id, so the left join keeps the row count. Its
+    size estimate is that of the party table it aggregates, so Spark
+    broadcasts it while the party table is under the broadcast threshold and
+    shuffles both sides otherwise.
     """
     slim = flags.select(
         F.col("cust_id").alias("_party_id"), "pro", "hk", "local", "elsewhere"
     )
-    slim = bounded_broadcast(slim, MAX_BROADCAST_PARTIES)
     joined = df.join(slim, F.col(carrier_col) == F.col("_party_id"), "left")
     return joined.drop("_party_id").fillna(
         False, subset=["pro", "hk", "local", "elsewhere"]

@@ -14,9 +14,11 @@ headers. Its lines are:
   a statement has lines on one ledger side only, each of them is copied to
   the other side with a null amount.
 
-The growing tables (amounts, items, headers) are joined by shuffle; the
-fixed lookups (item types, account types, cycles, parties) are broadcast
-once their row counts are proven small.
+The growing tables (amounts, items, headers) are joined by shuffle. The
+fixed lookups (item types, account types, cycles, parties) are plain scans,
+whose size Spark's join selection checks against the broadcast threshold
+from file statistics and again at run time, so they are broadcast while
+small and shuffled if they ever grow.
 """
 
 from __future__ import annotations
@@ -24,10 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intersettle.operators.joins import bounded_broadcast
 from intersettle.rules import DEFAULT_RULES, SettlementRules
 
-MAX_BROADCAST_LOOKUP = 2_000_000
 
 LINE_COLUMNS = [
     "bureau_id",
@@ -124,14 +124,11 @@ def ledger_lines(
         F.col("bureau_id").alias("_i_bureau"),
         F.col("comments"),
     )
-    t = bounded_broadcast(
-        item_types.select(
-            F.col("acct_item_type_id").alias("_i_type"),
-            F.col("account_type_id").alias("_t_account_type"),
-            F.col("name"),
-            F.col("pay_flag"),
-        ),
-        MAX_BROADCAST_LOOKUP,
+    t = item_types.select(
+        F.col("acct_item_type_id").alias("_i_type"),
+        F.col("account_type_id").alias("_t_account_type"),
+        F.col("name"),
+        F.col("pay_flag"),
     )
     g = headers.select(
         F.col("gen_id").alias("_i_gen_id"),
@@ -161,17 +158,11 @@ def detail_lines(
     rules: SettlementRules = DEFAULT_RULES,
 ) -> DataFrame:
     """One line per joined ledger amount, with account name and sort rank."""
-    p = bounded_broadcast(parties.select("cust_id", "cust_name"), MAX_BROADCAST_LOOKUP)
-    c = bounded_broadcast(
-        cycles.select(
-            F.col("billing_cycle_id").alias("_i_cycle"), "cycle_begin_date", "cycle_end_date"
-        ),
-        MAX_BROADCAST_LOOKUP,
-    )
-    at = bounded_broadcast(
-        account_types.select(F.col("account_type_id").alias("_at_id"), "acct_type"),
-        MAX_BROADCAST_LOOKUP,
+    p = parties.select("cust_id", "cust_name")
+    c = cycles.select(
+        F.col("billing_cycle_id").alias("_i_cycle"), "cycle_begin_date", "cycle_end_date"
     )
+    at = account_types.select(F.col("account_type_id").alias("_at_id"), "acct_type")
     joined = (
         ledger_lines(amounts, items, item_types, headers)
         .join(p, "cust_id")
@@ -203,7 +194,7 @@ def sdr_lines(
     The sum is divided in decimals (result scale 9, rounded half up); party
     name and account date are the group minima.
     """
-    p = bounded_broadcast(parties.select("cust_id", "cust_name"), MAX_BROADCAST_LOOKUP)
+    p = parties.select("cust_id", "cust_name")
     gf = amounts.where(F.col("currency") == F.lit(rules.gold_franc_currency))
     joined = ledger_lines(gf, items, item_types, headers).join(p, "cust_id")
     rate = F.lit(rules.gold_francs_per_sdr).cast("decimal(4,3)")
@@ -334,38 +325,32 @@ def orphans(
         F.col("bureau_id").alias("_bureau"),
         F.lit(True).alias("_has_item"),
     ).dropDuplicates(["account_item_id"])
-    t = bounded_broadcast(
-        item_types.select(
-            F.col("acct_item_type_id").alias("_type"),
-            F.col("account_type_id").alias("_account_type"),
-            F.lit(True).alias("_has_type"),
-        ).dropDuplicates(["_type"]),
-        MAX_BROADCAST_LOOKUP,
-    )
+    t = item_types.select(
+        F.col("acct_item_type_id").alias("_type"),
+        F.col("account_type_id").alias("_account_type"),
+        F.lit(True).alias("_has_type"),
+    ).dropDuplicates(["_type"])
     g = headers.select(
         F.col("gen_id").alias("_gen"),
         F.col("bureau_id").alias("_bureau"),
         F.col("cust_id").alias("_cust"),
         F.lit(True).alias("_has_header"),
     ).dropDuplicates(["_gen", "_bureau"])
-    p = bounded_broadcast(
+    p = (
         parties.where(F.col("cust_id").isNotNull())
         .select(F.col("cust_id").alias("_cust"))
         .distinct()
-        .withColumn("_has_party", F.lit(True)),
-        MAX_BROADCAST_LOOKUP,
+        .withColumn("_has_party", F.lit(True))
     )
-    c = bounded_broadcast(
+    c = (
         cycles.select(F.col("billing_cycle_id").alias("_cycle"))
         .distinct()
-        .withColumn("_has_cycle", F.lit(True)),
-        MAX_BROADCAST_LOOKUP,
+        .withColumn("_has_cycle", F.lit(True))
     )
-    at = bounded_broadcast(
+    at = (
         account_types.select(F.col("account_type_id").alias("_at"))
         .distinct()
-        .withColumn("_has_at", F.lit(True)),
-        MAX_BROADCAST_LOOKUP,
+        .withColumn("_has_at", F.lit(True))
     )
     chained = (
         amounts.select("account_item_id", "amount", "currency")

@@ -11,10 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intersettle.functions.calls import call_date_number, ceil_minutes, cycle_month
-from intersettle.operators.joins import bounded_broadcast
 from intersettle.rules import DEFAULT_RULES, SettlementRules
 
-MAX_BROADCAST_IDS = 2_000_000
 
 # Checks of the call store, in report order.
 QUALITY_CHECKS = [
@@ -32,9 +30,12 @@ QUALITY_CHECKS = [
 
 
 def known_ids(df: DataFrame, column: str, alias: str) -> DataFrame:
-    """Distinct non-null ids of a dimension, broadcast when proven small."""
-    ids = df.where(F.col(column).isNotNull()).select(F.col(column).alias(alias)).distinct()
-    return bounded_broadcast(ids, MAX_BROADCAST_IDS)
+    """Distinct non-null ids of a dimension.
+
+    Its size estimate is the dimension scan's, so Spark broadcasts it while
+    the dimension is under the broadcast threshold.
+    """
+    return df.where(F.col(column).isNotNull()).select(F.col(column).alias(alias)).distinct()
 
 
 def carrier_monthly(calls: DataFrame) -> DataFrame:

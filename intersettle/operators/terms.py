@@ -3,8 +3,9 @@
 Terms are the maximal runs of Unicode letters and digits in a text,
 lower-cased; a document counts once per term. Each document's distinct terms
 are exploded and counted with partial aggregation, the top ``k`` come from a
-per-partition top-k merge, and the count left over is the total number of
-(document, term) pairs minus the top ``k`` counts.
+per-partition top-k merge, and the count left over is the sum of all term
+counts minus the top ``k`` counts; every branch reads the same shuffled
+counts, so the documents are scanned once.
 """
 
 from __future__ import annotations
@@ -13,27 +14,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intersettle.operators.joins import attach_row
+from intersettle.operators.parallelism import spread
 
-TERM_PATTERN = r"[\p{L}\p{N}]+"
+# Anything between terms: runs of characters that are neither letters nor digits.
+SEPARATOR_PATTERN = r"[^\p{L}\p{N}]+"
 
 
 def terms_of(text: Column) -> Column:
-    """Distinct lower-cased terms of a text; a null text has none."""
-    found = F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0)
+    """Distinct lower-cased terms of a text; a null text has none.
+
+    The text is cut at separators, the terms are joined with single spaces
+    and lower-cased in one call (lower-casing never yields a space, so each
+    term is lower-cased exactly as on its own), then cut at the spaces.
+    """
+    found = F.split(text, SEPARATOR_PATTERN)
+    lowered = F.split(F.lower(F.array_join(found, " ")), " ")
     return F.coalesce(
-        F.array_distinct(F.transform(found, lambda t: F.lower(t))), F.array().cast("array<string>")
+        F.array_distinct(F.array_remove(lowered, "")), F.array().cast("array<string>")
     )
 
 
 def top_terms(documents: DataFrame, k: int = 10, text_col: str = "text") -> DataFrame:
     """Ranks 1..k of terms by documents containing them, ties by term, with
     the document count of all terms ranked below ``k``."""
-    per_doc = documents.select(terms_of(F.col(text_col)).alias("_terms"))
+    per_doc = spread(documents.select(text_col)).select(terms_of(F.col(text_col)).alias("_terms"))
     counts = per_doc.select(F.explode("_terms").alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("doc_count")
     )
     top = counts.orderBy(F.col("doc_count").desc(), F.col("term").asc()).limit(k)
-    total = per_doc.agg(F.sum(F.size("_terms")).alias("_all_pairs"))
+    total = counts.agg(F.sum("doc_count").alias("_all_pairs"))
     ranked = top.withColumn(
         "rank",
         F.row_number().over(Window.orderBy(F.col("doc_count").desc(), F.col("term").asc())),

@@ -262,34 +262,35 @@ def hour_base(spark: SparkSession, root: str, bureau: int = DEFAULT_BUREAU, cycl
     return ops.close_hour_base(gc, bc, bureau, cycle)
 
 
-def _outputs(spark: SparkSession, root: str, bureau: int, cycle: int) -> dict[str, DataFrame]:
+def _classified(spark: SparkSession, root: str, bureau: int, cycle: int, hourly: bool) -> DataFrame:
     gc, sp, bc = _sources(spark, root)
-    return ops.close_outputs(gc, sp, bc, bureau, cycle)
+    base = (ops.close_hour_base if hourly else ops.close_day_base)(gc, bc, bureau, cycle)
+    return ops.classify(base, party_flags(sp), bureau)
 
 
 def day_bill(spark: SparkSession, root: str, bureau: int = DEFAULT_BUREAU, cycle: int = DEFAULT_CYCLE) -> DataFrame:
     """Billable day traffic, route rewritten to the office."""
-    return _outputs(spark, root, bureau, cycle)["day_bill"]
+    return ops.billable(_classified(spark, root, bureau, cycle, False), ops.DAY_COLUMNS, bureau)
 
 
 def day_nobill(spark: SparkSession, root: str, bureau: int = DEFAULT_BUREAU, cycle: int = DEFAULT_CYCLE) -> DataFrame:
     """Non-billable day traffic, route kept."""
-    return _outputs(spark, root, bureau, cycle)["day_nobill"]
+    return ops.non_billable(_classified(spark, root, bureau, cycle, False), ops.DAY_COLUMNS, bureau, False)
 
 
 def hour_bill(spark: SparkSession, root: str, bureau: int = DEFAULT_BUREAU, cycle: int = DEFAULT_CYCLE) -> DataFrame:
     """Billable hour traffic, route rewritten to the office."""
-    return _outputs(spark, root, bureau, cycle)["hour_bill"]
+    return ops.billable(_classified(spark, root, bureau, cycle, True), ops.HOUR_COLUMNS, bureau)
 
 
 def hour_nobill(spark: SparkSession, root: str, bureau: int = DEFAULT_BUREAU, cycle: int = DEFAULT_CYCLE) -> DataFrame:
     """Non-billable hour traffic; SMS-only rows take the office's route."""
-    return _outputs(spark, root, bureau, cycle)["hour_nobill"]
+    return ops.non_billable(_classified(spark, root, bureau, cycle, True), ops.HOUR_COLUMNS, bureau, True)
 
 
 def settled_carriers(spark: SparkSession, root: str, bureau: int = DEFAULT_BUREAU, cycle: int = DEFAULT_CYCLE) -> DataFrame:
     """Distinct carriers with billable day traffic in the office and cycle."""
-    return ops.settle_carriers(_outputs(spark, root, bureau, cycle)["day_bill"], bureau, cycle)
+    return ops.settle_carriers(day_bill(spark, root, bureau, cycle), bureau, cycle)
 
 
 def run_log(
@@ -307,7 +308,7 @@ def run_log(
     if n != 1:
         msg = f"billing cycle {cycle} has {n} rows in billing_cycle, expected 1"
         return run_log_row(None, bureau, cycle, data_class, start, clock(), msg)
-    totals = ops.run_totals(_outputs(spark, root, bureau, cycle)["day_bill"])
+    totals = ops.run_totals(day_bill(spark, root, bureau, cycle))
     return run_log_row(totals, bureau, cycle, data_class, start, clock())
 
 

@@ -187,3 +187,17 @@ def sink_text(spark: SparkSession, root: str, target: str | None = None) -> Data
     target = target or fresh_folder(spark, "peer-json")
     write_new(peer, target, num_files=None, fmt="json")
     return spark.read.schema(peer.schema).json(target)
+
+
+def minutes_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-cycle settled minutes per carrier from past cycles."""
+    from intersettle.operators.forecast import carrier_forecasts
+
+    return carrier_forecasts(_calls(spark, root), read_table(spark, root, GROUPED_CALLS))
+
+
+def call_pattern_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Carriers clustered by hourly and SMS traffic profile, with outliers marked."""
+    from intersettle.operators.patterns import carrier_profiles, cluster_carriers
+
+    return cluster_carriers(carrier_profiles(_calls(spark, root)), k)

@@ -158,3 +158,46 @@ def test_destination_winner_prefers_latest_effect_then_smallest_name(spark):
         (1, 20251231): None,
         (2, 20260505): None,
     }
+
+
+def test_forecast_matches_a_least_squares_fit(spark):
+    import numpy as np
+
+    from intersettle.operators.forecast import forecast_next_cycle, minutes_from_calls
+
+    calls = read_table(spark, scale_dir("sf0.01"), CALL_DETAIL)
+    minutes = minutes_from_calls(calls)
+    got = {r.trans_co: r for r in forecast_next_cycle(minutes).collect()}
+    series = collections.defaultdict(list)
+    for r in minutes.collect():
+        month = r.settle_month // 1000
+        series[r.trans_co].append((month // 100 * 12 + month % 100 - 1, r.minutes))
+    assert set(got) == set(series)
+    for carrier, points in series.items():
+        points.sort()
+        xs, ys = np.array([p[0] for p in points], float), np.array([p[1] for p in points], float)
+        if len(points) >= 2 and len(set(xs)) > 1:
+            slope, intercept = np.polyfit(xs, ys, 1)
+            want = max(intercept + slope * (xs.max() + 1), 0.0)
+        else:
+            want = max(ys[-1], 0.0)
+        assert got[carrier].forecast_minutes == pytest.approx(want, rel=1e-6, abs=1e-6)
+        assert got[carrier].history_cycles == len(points)
+
+
+def test_clusters_separate_day_and_night_carriers(spark):
+    from intersettle.operators.patterns import carrier_profiles, cluster_carriers
+
+    # Made-up calls: carriers 1-5 call in office hours, 6-10 at night, 11 is mixed.
+    rows = []
+    for carrier in range(1, 11):
+        hours = range(9, 17) if carrier <= 5 else range(0, 6)
+        rows += [(carrier, h, 1) for h in hours for _ in range(5)]
+    rows += [(11, h, 74) for h in range(24) for _ in range(3)]
+    calls = spark.createDataFrame(rows, "trans_co int, start_hh int, service_type int")
+    result = {r.trans_co: r for r in cluster_carriers(carrier_profiles(calls), k=3, min_calls=10).collect()}
+    assert len(result) == 11
+    day = {result[c].cluster for c in range(1, 6)}
+    night = {result[c].cluster for c in range(6, 11)}
+    assert len(day) == 1 and len(night) == 1 and day != night
+    assert all(r.distance >= 0 for r in result.values())

@@ -5,8 +5,8 @@ their size against the broadcast threshold from file statistics, and
 adaptive execution checks again with runtime sizes, falling back to a
 shuffled join for a side that has grown. An explicit ``broadcast`` is used
 only where the optimizer's estimate is far too high for a side whose size is
-bounded by something cheaper to check (``broadcast_bounded_by``), or where
-the side holds one row by construction (``attach_row``).
+bounded by something cheaper to check (``broadcast_bounded_by``). One-row
+results are attached as scalar subqueries (``attach_row``), not joined.
 """
 
 from __future__ import annotations
@@ -33,12 +33,10 @@ def broadcast_bounded_by(df: DataFrame, bound: DataFrame, max_rows: int) -> Data
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row result (a global aggregate) to every row.
 
-    An equi-join on a constant key against the broadcast single row; the
-    row's size is fixed by construction.
+    The row is read as a scalar subquery, computed once and inlined as a
+    value, so no join (and no cross join) is planned.
     """
-    key = "_attach_key"
-    return (
-        df.withColumn(key, F.lit(1))
-        .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
-        .drop(key)
+    packed = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+    return df.withColumn("_attached", packed).select(
+        *[F.col(c) for c in df.columns], *[F.col(f"_attached.{c}").alias(c) for c in one_row.columns]
     )

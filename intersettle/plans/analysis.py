@@ -63,14 +63,28 @@ def grouped_calls_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def call_store_quality(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """Failing rows per check; the failing rows go to a quarantine table."""
+    """Failing rows per check; the failing rows go to a quarantine table.
+
+    The per-check counts are observed while the quarantine is written, so
+    the failures are computed once and not read back.
+    """
+    from pyspark.sql import Observation
+
     failures = ops.quality_failures(
         _calls(spark, root), read_table(spark, root, SETTLE_PARTY), read_table(spark, root, DEST_CODE)
     )
     quarantine = quarantine or fresh_folder(spark, "quality")
-    failures.write.mode("errorifexists").partitionBy("check").parquet(quarantine)
-    stored = spark.read.parquet(quarantine)
-    return ops.quality_counts(stored)
+    observed = Observation()
+    counts = [
+        F.count(F.when(F.col("check") == name, F.lit(1))).alias(name) for name in ops.QUALITY_CHECKS
+    ]
+    failures.observe(observed, *counts).write.mode("errorifexists").partitionBy("check").parquet(
+        quarantine
+    )
+    metrics = observed.get
+    return spark.createDataFrame(
+        [(name, int(metrics[name])) for name in ops.QUALITY_CHECKS], "check string, failing_rows bigint"
+    )
 
 
 def approx_distinct_callers(spark: SparkSession, root: str) -> DataFrame:

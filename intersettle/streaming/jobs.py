@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -156,12 +156,8 @@ def latest_totals(spark: SparkSession, output: str, keys: list[str]) -> DataFram
     """Current totals: the change of the highest batch per key."""
     changes = spark.read.parquet(output)
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (
-        changes.withColumn("_n", F.row_number().over(newest))
-        .where(F.col("_n") == 1)
-        .select(*keys, *values)
-    )
+    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+    return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}") for c in values])
 
 
 # Ingest of switch lines ------------------------------------------------------
@@ -178,7 +174,8 @@ def start_ingest(
     partitioned by ``settle_month``, invalid lines to the quarantine."""
     rows = load_ops.with_settled_carrier(load_ops.parsed_calls(lines)).select(*STORE_COLUMNS)
     if write_partitions:
-        rows = rows.repartition(write_partitions, "settle_month")
+        # Round-robin, not by month: one month may hold most of a batch.
+        rows = rows.repartition(write_partitions)
     store_query = run_to_end(
         rows.writeStream.format("parquet")
         .option("path", store)

@@ -261,15 +261,28 @@ def mirror_lines(lines: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> Da
     return _typed(copies)
 
 
-def all_lines(detail: DataFrame, sdr: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
-    """Detail, SDR and mirror lines, tagged with ``line_type``."""
-    base = detail.withColumn("line_type", F.lit(DETAIL)).unionByName(
+def base_lines(detail: DataFrame, sdr: DataFrame) -> DataFrame:
+    """Detail and SDR lines together, tagged with ``line_type``."""
+    return detail.withColumn("line_type", F.lit(DETAIL)).unionByName(
         sdr.withColumn("line_type", F.lit(SDR))
     )
+
+
+def with_mirrors(base: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
+    """``base_lines`` plus the mirror lines they call for.
+
+    ``base`` is read three times (output, sides present, lines to copy), so
+    callers pass a stored or checkpointed frame to join the ledger once.
+    """
     mirrors = mirror_lines(base.drop("line_type"), rules).withColumn("line_type", F.lit(MIRROR))
     return base.unionByName(mirrors)
 
 
+def all_lines(detail: DataFrame, sdr: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
+    """Detail, SDR and mirror lines, tagged with ``line_type``."""
+    return with_mirrors(base_lines(detail, sdr), rules)
+
+
 def currency_totals(detail: DataFrame) -> DataFrame:
     """Per statement, currency and side: number of detail lines and their total."""
     return detail.groupBy("bureau_id", "ref_no", "currency", "pay_flag").agg(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intersettle.operators import statement as ops
-from intersettle.session import fresh_folder
+from intersettle.session import checkpoint_root, fresh_folder
 from intersettle.sinks.parquet import replace_table
 from intersettle.sources.tables import (
     ACCOUNT_TYPE,
@@ -77,8 +77,14 @@ class Ledger:
     def sdr(self) -> DataFrame:
         return ops.sdr_lines(self.amounts, self.items, self.item_types, self.headers, self.parties)
 
+    def base(self) -> DataFrame:
+        """Detail and SDR lines, joined once and checkpointed under the
+        session's checkpoint folder: the mirror step reads them three times."""
+        checkpoint_root(self.amounts.sparkSession)
+        return ops.base_lines(self.detail(), self.sdr()).checkpoint()
+
     def all_lines(self) -> DataFrame:
-        return ops.all_lines(self.detail(), self.sdr())
+        return ops.with_mirrors(self.base())
 
 
 def build_statement(
@@ -140,8 +146,7 @@ def sdr_subtotals(spark: SparkSession, root: str) -> DataFrame:
 
 def mirror_missing_side(spark: SparkSession, root: str) -> DataFrame:
     """Only the mirror lines of every statement."""
-    ledger = Ledger.load(spark, root)
-    return ops.mirror_lines(ledger.detail().unionByName(ledger.sdr()))
+    return ops.mirror_lines(Ledger.load(spark, root).base().drop("line_type"))
 
 
 def currency_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 Terms are the maximal runs of Unicode letters and digits in a text,
 lower-cased; a document counts once per term. Each document's distinct terms
-are exploded and counted with partial aggregation, the top ``k`` come from a
-per-partition top-k merge, and the count left over is the sum of all term
-counts minus the top ``k`` counts; every branch reads the same shuffled
-counts, so the documents are scanned once.
+are exploded and counted with partial aggregation (``term_counts``). The
+ranking (``rank_terms``) reads those counts twice, for the top ``k`` and for
+the count left over (all term counts minus the top ``k`` counts), so callers
+store or checkpoint the counts first and the documents are scanned once.
+
+``explode_outer`` with a null filter after it is used instead of ``explode``:
+for ``explode`` the optimizer infers a "has terms" filter and pushes it
+below the re-spreading of the input, which would run the text work twice.
 """
 
 from __future__ import annotations
@@ -34,13 +38,20 @@ def terms_of(text: Column) -> Column:
     )
 
 
-def top_terms(documents: DataFrame, k: int = 10, text_col: str = "text") -> DataFrame:
-    """Ranks 1..k of terms by documents containing them, ties by term, with
-    the document count of all terms ranked below ``k``."""
+def term_counts(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """(term, doc_count): the number of documents containing each term."""
     per_doc = spread(documents.select(text_col)).select(terms_of(F.col(text_col)).alias("_terms"))
-    counts = per_doc.select(F.explode("_terms").alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("doc_count")
+    return (
+        per_doc.select(F.explode_outer("_terms").alias("term"))
+        .where(F.col("term").isNotNull())
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("doc_count"))
     )
+
+
+def rank_terms(counts: DataFrame, k: int = 10) -> DataFrame:
+    """Ranks 1..k of terms by documents containing them, ties by term, with
+    the document count of all terms ranked below ``k``."""
     top = counts.orderBy(F.col("doc_count").desc(), F.col("term").asc()).limit(k)
     total = counts.agg(F.sum("doc_count").alias("_all_pairs"))
     ranked = top.withColumn(
@@ -56,3 +67,8 @@ def top_terms(documents: DataFrame, k: int = 10, text_col: str = "text") -> Data
     return attach_row(ranked, other).select(
         F.col("rank").cast("int"), "term", F.col("doc_count").cast("bigint"), "other_doc_count"
     )
+
+
+def top_terms(documents: DataFrame, k: int = 10, text_col: str = "text") -> DataFrame:
+    """``rank_terms`` over ``term_counts``, without storing the counts."""
+    return rank_terms(term_counts(documents, text_col), k)

@@ -156,6 +156,39 @@ def _output(df: DataFrame, columns: list[str], minutes_type: str) -> DataFrame:
     return df.select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
 
 
+MEASURES = ["counts", "seconds", "pre_fee", "fee"]
+
+
+def _resum(grouped: DataFrame, keys: list[str]) -> DataFrame:
+    """Roll grouped sums up to fewer keys (a sum of sums is the sum)."""
+    return grouped.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MEASURES])
+
+
+def _finish_bill(grouped: DataFrame, hourly: bool, rules: SettlementRules) -> DataFrame:
+    minutes = ceil_minutes("seconds")
+    out = grouped.withColumns(
+        {
+            "bill_minute": minutes,
+            "settle_min": minutes,
+            "route_id": F.lit(rules.mainland_bureau),
+        }
+    )
+    return _output(out, HOUR_COLUMNS if hourly else DAY_COLUMNS, "bigint")
+
+
+def _finish_nobill(grouped: DataFrame, hourly: bool, once: bool) -> DataFrame:
+    if not once:
+        tags = F.array_compact(
+            F.array(
+                F.when(F.col("_sms"), F.lit(SMS)), F.when(F.col("_internal"), F.lit(INTERNAL))
+            )
+        )
+        grouped = grouped.withColumn("_reason", F.explode(tags))
+    minutes = fractional_minutes("seconds")
+    out = grouped.withColumns({"bill_minute": minutes, "settle_min": minutes})
+    return _output(out, HOUR_COLUMNS if hourly else DAY_COLUMNS, "double")
+
+
 def detail_bill(
     calls: DataFrame,
     flags: DataFrame,
@@ -166,16 +199,7 @@ def detail_bill(
     keyed = with_party_flags(detail_keys(calls), flags, "trans_co", rules)
     sms, internal = _reasons(rules)
     kept = keyed.where(F.col("trans_co").isNotNull() & ~sms & ~internal)
-    grouped = _sums(kept, HOUR_KEYS if hourly else DAY_KEYS)
-    minutes = ceil_minutes("seconds")
-    out = grouped.withColumns(
-        {
-            "bill_minute": minutes,
-            "settle_min": minutes,
-            "route_id": F.lit(rules.mainland_bureau),
-        }
-    )
-    return _output(out, HOUR_COLUMNS if hourly else DAY_COLUMNS, "bigint")
+    return _finish_bill(_sums(kept, HOUR_KEYS if hourly else DAY_KEYS), hourly, rules)
 
 
 def detail_nobill(
@@ -199,14 +223,40 @@ def detail_nobill(
     keys = HOUR_KEYS if hourly else DAY_KEYS
     # The two reasons depend only on grouping keys, so adding them to the
     # keys leaves the groups unchanged.
-    grouped = _sums(kept, keys + ["_sms", "_internal"])
-    if not once:
-        tags = F.array_compact(
-            F.array(
-                F.when(F.col("_sms"), F.lit(SMS)), F.when(F.col("_internal"), F.lit(INTERNAL))
-            )
-        )
-        grouped = grouped.withColumn("_reason", F.explode(tags))
-    minutes = fractional_minutes("seconds")
-    out = grouped.withColumns({"bill_minute": minutes, "settle_min": minutes})
-    return _output(out, HOUR_COLUMNS if hourly else DAY_COLUMNS, "double")
+    return _finish_nobill(_sums(kept, keys + ["_sms", "_internal"]), hourly, once)
+
+
+def detail_hour_groups(
+    calls: DataFrame, flags: DataFrame, rules: SettlementRules = DEFAULT_RULES
+) -> DataFrame:
+    """Every call that reaches a summary, grouped once by the hour keys.
+
+    Each group carries ``_bill``, ``_nobill``, ``_sms`` and ``_internal``;
+    they depend only on grouping keys, so they split no group. The four
+    summaries are derived from these groups (``summaries_from_groups``),
+    which lets the job scan the call store once.
+    """
+    keyed = with_party_flags(detail_keys(calls), flags, "trans_co", rules)
+    sms, internal = _reasons(rules)
+    bill = F.coalesce(F.col("trans_co").isNotNull() & ~sms & ~internal, F.lit(False))
+    nobill = F.coalesce(F.col("local") & (sms | internal), F.lit(False))
+    kept = keyed.where(bill | nobill).withColumns(
+        {"_bill": bill, "_nobill": nobill, "_sms": sms, "_internal": internal}
+    )
+    return _sums(kept, HOUR_KEYS + ["_bill", "_nobill", "_sms", "_internal"])
+
+
+def summaries_from_groups(
+    groups: DataFrame, once: bool = False, rules: SettlementRules = DEFAULT_RULES
+) -> dict[str, DataFrame]:
+    """The four summaries from ``detail_hour_groups``: hour rows as grouped,
+    day rows rolled up from them."""
+    reasons = ["_sms", "_internal"]
+    bill = groups.where(F.col("_bill")).select(*HOUR_KEYS, *MEASURES)
+    nobill = groups.where(F.col("_nobill")).select(*HOUR_KEYS, *reasons, *MEASURES)
+    return {
+        "day_bill": _finish_bill(_resum(bill, DAY_KEYS), False, rules),
+        "day_nobill": _finish_nobill(_resum(nobill, DAY_KEYS + reasons), False, once),
+        "hour_bill": _finish_bill(bill, True, rules),
+        "hour_nobill": _finish_nobill(nobill, True, once),
+    }

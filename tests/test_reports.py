@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from intersettle.operators import detail as detail_ops
+from intersettle.operators.parties import party_flags
 from intersettle.plans import calls, detail, reference_sql
-from tests.conftest import assert_same_rows, duck_views, scale_dir
+from intersettle.sources.tables import CALL_DETAIL, SETTLE_PARTY, read_table
+from tests.conftest import assert_same_rows, duck_views, rows_of_spark, scale_dir
 
 REPORTS = {
     "detail_day_bill": detail.day_bill,
@@ -27,3 +30,17 @@ REPORTS = {
 def test_report_matches_sql(spark, name, sf):
     folder = scale_dir(sf)
     assert_same_rows(REPORTS[name](spark, folder), duck_views(folder), reference_sql(name))
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_detail_job_groups_once_and_matches_direct_summaries(spark, sf):
+    root = scale_dir(sf)
+    calls = read_table(spark, root, CALL_DETAIL)
+    parties = read_table(spark, root, SETTLE_PARTY)
+    groups = detail_ops.detail_hour_groups(calls, party_flags(parties))
+    from_groups = detail_ops.summaries_from_groups(groups)
+    direct = detail.detail_outputs(calls, parties)
+    assert set(from_groups) == set(direct)
+    for name, df in direct.items():
+        assert from_groups[name].columns == df.columns
+        assert rows_of_spark(from_groups[name]) == rows_of_spark(df), name

@@ -3,7 +3,8 @@
 A carrier's profile is the share of its calls in each hour of the day and
 the share that is SMS, built by one aggregation over the calls with a
 conditional count per hour. Profiles, one row per carrier, are clustered
-with MLlib's k-means, fitted on carriers with at least ``min_calls`` calls
+with MLlib's k-means (the profiles are small and read once per k-means
+round, so callers checkpoint them first), fitted on carriers with at least ``min_calls`` calls
 (thinner profiles are noise) and applied to all. A carrier whose distance to
 its cluster centre is more than ``outlier_sigma`` standard deviations above
 the mean distance of its cluster's fitted carriers is marked unusual; for a
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intersettle.rules import DEFAULT_RULES, SettlementRules
@@ -69,12 +70,17 @@ def cluster_carriers(
         )
     )
     scored = with_centre.withColumn("distance", distance)
+    # Distance statistics per cluster as a grouped (partially aggregated)
+    # result of at most k rows, joined back by broadcast.
     fitted_distance = F.when(enough, F.col("distance"))
-    per_cluster = Window.partitionBy("cluster")
-    limit = F.avg(fitted_distance).over(per_cluster) + F.lit(outlier_sigma) * F.coalesce(
-        F.stddev_pop(fitted_distance).over(per_cluster), F.lit(0.0)
+    limits = scored.groupBy("cluster").agg(
+        (
+            F.avg(fitted_distance)
+            + F.lit(outlier_sigma) * F.coalesce(F.stddev_pop(fitted_distance), F.lit(0.0))
+        ).alias("_limit")
     )
-    return scored.select(
+    limit = F.col("_limit")
+    return scored.join(F.broadcast(limits), "cluster").select(
         F.col("trans_co").cast("int"),
         F.col("cluster").cast("int"),
         F.col("calls").cast("bigint"),

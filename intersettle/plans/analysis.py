@@ -221,4 +221,5 @@ def call_pattern_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFra
     """Carriers clustered by hourly and SMS traffic profile, with outliers marked."""
     from intersettle.operators.patterns import carrier_profiles, cluster_carriers
 
-    return cluster_carriers(carrier_profiles(_calls(spark, root)), k)
+    checkpoint_root(spark)
+    return cluster_carriers(carrier_profiles(_calls(spark, root)).checkpoint(), k)

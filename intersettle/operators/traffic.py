@@ -180,20 +180,26 @@ def failed_checks(
 def quality_failures(
     calls: DataFrame, parties: DataFrame, destinations: DataFrame, rules: SettlementRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Failing rows with the name of the check, one row per row and failed check.
-
-    Repeated rows contribute their copies beyond the first.
+    """Failing rows with the name of the check and ``occurrences``, the
+    number of failing rows each quarantine row stands for.
+
+    A row failing a row check is one quarantine row per check, with
+    ``occurrences`` 1. A repeated row is set aside once under
+    ``repeated_row`` with ``occurrences`` its copies beyond the first, so a
+    row repeated a billion times is still one quarantine row, not a billion
+    rows produced by one task.
     """
     per_row = failed_checks(calls, parties, destinations, rules)
     row_failures = per_row.select(
-        F.explode("_failed").alias("check"), *[F.col(c) for c in calls.columns]
+        F.explode("_failed").alias("check"),
+        F.lit(1).cast("bigint").alias("occurrences"),
+        *[F.col(c) for c in calls.columns],
     )
-    extras = row_copies(calls).where(F.col("copies") > 1)
-    repeated = extras.select(
+    repeated = row_copies(calls).where(F.col("copies") > 1).select(
         F.lit("repeated_row").alias("check"),
+        (F.col("copies") - 1).cast("bigint").alias("occurrences"),
         *[F.col(c) for c in calls.columns],
-        F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("_copy"),
-    ).drop("_copy")
+    )
     return row_failures.unionByName(repeated)
 
 
@@ -201,7 +207,7 @@ def quality_counts(failures: DataFrame) -> DataFrame:
     """Failing rows per check, every check listed, zeros included."""
     spark = failures.sparkSession
     checks = spark.createDataFrame([(c,) for c in QUALITY_CHECKS], "check string")
-    counts = failures.groupBy("check").agg(F.count(F.lit(1)).alias("failing_rows"))
+    counts = failures.groupBy("check").agg(F.sum("occurrences").alias("failing_rows"))
     return F.broadcast(checks).join(counts, "check", "left").select(
         "check", F.coalesce(F.col("failing_rows"), F.lit(0)).cast("bigint").alias("failing_rows")
     )

@@ -63,7 +63,9 @@ def grouped_calls_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def call_store_quality(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """Failing rows per check; the failing rows go to a quarantine table.
+    """Failing rows per check; the failing rows go to a quarantine table
+    partitioned by check, each with the number of failing rows it stands
+    for (repeated rows are kept once with their extra copies).
 
     The per-check counts are observed while the quarantine is written, so
     the failures are computed once and not read back.
@@ -76,7 +78,8 @@ def call_store_quality(spark: SparkSession, root: str, quarantine: str | None =
     quarantine = quarantine or fresh_folder(spark, "quality")
     observed = Observation()
     counts = [
-        F.count(F.when(F.col("check") == name, F.lit(1))).alias(name) for name in ops.QUALITY_CHECKS
+        F.coalesce(F.sum(F.when(F.col("check") == name, F.col("occurrences"))), F.lit(0)).alias(name)
+        for name in ops.QUALITY_CHECKS
     ]
     failures.observe(observed, *counts).write.mode("errorifexists").partitionBy("check").parquet(
         quarantine

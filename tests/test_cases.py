@@ -266,3 +266,28 @@ def test_top_terms_counts_documents_once(spark):
     docs = spark.createDataFrame([("a a b",), ("A",), (None,)], "text string")
     rows = term_ops.top_terms(docs, k=1).collect()
     assert [(r.rank, r.term, r.doc_count, r.other_doc_count) for r in rows] == [(1, "a", 2, 1)]
+
+
+def test_quality_quarantine_keeps_a_repeated_row_once(spark):
+    import os
+
+    from intersettle.operators import traffic as traffic_ops
+    from intersettle.sources.tables import CALL_DETAIL, DEST_CODE, SETTLE_PARTY, read_table
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    stored = read_table(spark, root, CALL_DETAIL)
+    # One stored row copied five times, and a made-up variant of it with a
+    # negative duration and an hour of 30.
+    row = stored.orderBy(*stored.columns).limit(1).collect()[0].asDict()
+    broken = {**row, "duration": -5, "start_hh": 30}
+    calls = spark.createDataFrame([row] * 5 + [broken], stored.schema)
+    failures = traffic_ops.quality_failures(
+        calls, read_table(spark, root, SETTLE_PARTY), read_table(spark, root, DEST_CODE)
+    )
+    repeated = failures.where(F.col("check") == "repeated_row").collect()
+    assert [r.occurrences for r in repeated] == [4]
+    counts = {r.check: r.failing_rows for r in traffic_ops.quality_counts(failures).collect()}
+    assert counts["repeated_row"] == 4
+    assert counts["negative_duration"] == 1 + 5 * int((row["duration"] or 0) < 0)
+    assert counts["bad_hour"] >= 1
+    assert sum(counts.values()) == failures.agg(F.sum("occurrences")).first()[0]

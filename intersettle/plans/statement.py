@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intersettle.operators import statement as ops
-from intersettle.session import checkpoint_root, fresh_folder
-from intersettle.sinks.parquet import replace_table
+from intersettle.session import fresh_folder
+from intersettle.sinks.parquet import materialize, replace_table
 from intersettle.sources.tables import (
     ACCOUNT_TYPE,
     ACCT_ITEM,
@@ -78,10 +78,9 @@ class Ledger:
         return ops.sdr_lines(self.amounts, self.items, self.item_types, self.headers, self.parties)
 
     def base(self) -> DataFrame:
-        """Detail and SDR lines, joined once and checkpointed under the
-        session's checkpoint folder: the mirror step reads them three times."""
-        checkpoint_root(self.amounts.sparkSession)
-        return ops.base_lines(self.detail(), self.sdr()).checkpoint()
+        """Detail and SDR lines, joined once and stored under the session's
+        checkpoint folder: the mirror step reads them three times."""
+        return materialize(ops.base_lines(self.detail(), self.sdr()), "statement-lines")
 
     def all_lines(self) -> DataFrame:
         return ops.with_mirrors(self.base())

@@ -144,3 +144,19 @@ def write_new(df: DataFrame, path: str, num_files: int | None = 1, fmt: str = "p
         fmt
     ).save(path)
     return int(obs.get["rows"])
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into a new Parquet folder under the session's
+    checkpoint root and return the stored table.
+
+    This cuts lineage like ``checkpoint()``, but computes the plan once (a
+    checkpoint of an uncached frame computes it a second time to write it),
+    and later reads get column pruning and file statistics.
+    """
+    from intersettle.session import fresh_folder
+
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

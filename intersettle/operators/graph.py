@@ -42,20 +42,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         offered = edges.join(labels, edges.src == labels.node).select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
+        # Each node keeps its previous label beside the new one, so the
+        # stop test reads the checkpointed round alone, with no second join.
         updated = (
             labels.join(offered, "node", "left")
             .groupBy("node")
-            .agg(F.min(F.least("label", F.coalesce("offer", "label"))).alias("label"))
-        )
-        updated = updated.checkpoint()
-        changed = (
-            updated.alias("u")
-            .join(labels.alias("l"), "node")
-            .where(F.col("u.label") != F.col("l.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
+            .agg(
+                F.min(F.least("label", F.coalesce("offer", "label"))).alias("label"),
+                F.min("label").alias("_previous"),
+            )
+        ).checkpoint()
+        changed = updated.where(F.col("label") != F.col("_previous")).limit(1).count()
+        labels = updated.drop("_previous")
         if changed == 0:
             break
     edges.unpersist()

@@ -45,32 +45,46 @@ class AppendResult:
     rows_total: int
 
 
-def _file_slots(counts: list[tuple[tuple, int]], max_files: int) -> dict[tuple, tuple[int, int]]:
-    """Share ``max_files`` write tasks among partition values by row count.
+# The most partition values whose row counts are collected to share out
+# write slots; the slot table (one row per value) is then broadcast.
+MAX_SLOT_VALUES = 100_000
+
 
-    Every value gets at least one slot; returns value -> (first slot, slots).
-    When there are more values than ``max_files`` each value gets one slot.
+def _file_slots(counts: list[tuple[tuple, int]], max_files: int) -> dict[tuple, tuple[int, int]]:
+    """Share write slots among partition values by row count; returns
+    value -> (first slot, slots).
+
+    With no more values than ``max_files``, the ``max_files`` slots are
+    shared: one per value and the spare ones by row count. With more values
+    than that, each value gets slots in proportion to its rows, at least
+    one, so a value holding a third of the rows is still written by about a
+    third of ``max_files`` tasks; the total is then at most the number of
+    values plus ``max_files``.
     """
     total = sum(n for _, n in counts) or 1
-    spare = max(max_files - len(counts), 0)
-    shares = {k: 1 + (spare * n) // total for k, n in counts}
+    if len(counts) <= max_files:
+        spare = max_files - len(counts)
+        shares = {k: 1 + (spare * n) // total for k, n in counts}
+    else:
+        shares = {k: max(1, (max_files * n) // total) for k, n in counts}
     out, first = {}, 0
-    for k, _ in sorted(counts, key=lambda kv: kv[0]):
+    for k, _ in sorted(counts, key=lambda kv: repr(kv[0])):
         out[k] = (first, shares[k])
         first += shares[k]
     return out
 
 
 def cap_files(df: DataFrame, max_files: int | None, partition_by: list[str] | None) -> DataFrame:
-    """Limit the files one write creates to ``max_files``.
+    """Limit the files one write creates to about ``max_files``.
 
     Unpartitioned, at most ``max_files`` tasks write. Partitioned, each
     partition value gets its own range of write slots in proportion to its
-    rows, so a large month is still written by several tasks while the total
-    number of (task, partition value) pairs, and so of files, stays within
-    ``max_files``. The per-value row counts are one small aggregate over the
-    partition columns only; the slot table has one row per value and is
-    broadcast.
+    rows (``_file_slots``), so a large month is written by several tasks
+    while the number of (task, partition value) pairs, and so of files,
+    stays within ``max_files`` when there are no more values than that. The
+    per-value row counts are one small aggregate over the partition columns
+    only; the slot table has one row per value and is broadcast. Beyond
+    ``MAX_SLOT_VALUES`` values the rows are hashed by value.
     """
     if not max_files:
         return df
@@ -80,12 +94,13 @@ def cap_files(df: DataFrame, max_files: int | None, partition_by: list[str] | No
         (tuple(r[c] for c in partition_by), r["n"])
         for r in df.groupBy(*partition_by)
         .agg(F.count(F.lit(1)).alias("n"))
-        .limit(max_files + 1)
+        .limit(MAX_SLOT_VALUES + 1)
         .collect()
     ]
-    if len(counts) > max_files:
+    if len(counts) > MAX_SLOT_VALUES:
         return df.repartition(max_files, *partition_by)
     slots = _file_slots(counts, max_files)
+    n_slots = max(sum(n for _, n in slots.values()), 1)
     spark = df.sparkSession
     schema = df.select(*partition_by).schema
     table = spark.createDataFrame(
@@ -95,12 +110,15 @@ def cap_files(df: DataFrame, max_files: int | None, partition_by: list[str] | No
     keyed = df.join(
         F.broadcast(table), [df[c].eqNullSafe(table[c]) for c in partition_by], "left"
     ).drop(*[table[c] for c in partition_by])
+    # The row's content and its input partition pick the slot: the input
+    # partition is stable when a task is retried, and it spreads identical
+    # copies of a row that arrive in different partitions.
     bucket = F.col("_first") + F.pmod(
-        F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_slots")
+        F.xxhash64(*[F.col(c) for c in df.columns], F.spark_partition_id()), F.col("_slots")
     )
     return (
         keyed.withColumn("_bucket", bucket)
-        .repartition(max_files, "_bucket")
+        .repartition(n_slots, "_bucket")
         .drop("_first", "_slots", "_bucket")
     )
 

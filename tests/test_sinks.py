@@ -66,3 +66,35 @@ def test_append_caps_files_and_counts_rows(spark):
     stored = spark.read.parquet(table)
     assert stored.count() == 200
     assert len(stored.inputFiles()) <= 6
+
+
+def test_file_slots_follow_row_counts():
+    from intersettle.sinks.parquet import _file_slots
+
+    # Fewer values than the cap: the cap is shared, every value gets one.
+    few = _file_slots([((1,), 90), ((2,), 10), ((None,), 0)], 10)
+    assert sum(n for _, n in few.values()) <= 10
+    assert all(n >= 1 for _, n in few.values())
+    assert few[(1,)][1] > few[(2,)][1]
+    # More values than the cap: a value with a third of the rows still gets
+    # about a third of the cap.
+    many = [((m,), 1) for m in range(30)] + [((99,), 15)]
+    slots = _file_slots(many, 9)
+    assert slots[(99,)][1] >= 3
+    assert sum(n for _, n in slots.values()) <= len(many) + 9
+    firsts = sorted(first for first, _ in slots.values())
+    assert len(set(firsts)) == len(firsts)
+
+
+def test_append_spreads_a_hot_value_of_identical_rows(spark):
+    table = fresh_folder(spark, "append-hot")
+    # Made-up rows: one row copied 400 times over eight partitions, plus
+    # twenty other months with one row each.
+    hot = spark.createDataFrame([(1, 202401000, 10, 60)] * 400, DDL).repartition(8)
+    cold = spark.createDataFrame([(1, 202300000 + m * 1000, 10, 1) for m in range(20)], DDL)
+    df = hot.unionByName(cold)
+    assert append(df, table, ["billing_cycle_id"], max_files=8) == 420
+    stored = spark.read.parquet(table)
+    hot_files = [f for f in stored.inputFiles() if "billing_cycle_id=202401000" in f]
+    assert len(hot_files) > 1
+    assert stored.where(F.col("billing_cycle_id") == 202401000).count() == 400

@@ -181,26 +181,34 @@ def quality_failures(
     calls: DataFrame, parties: DataFrame, destinations: DataFrame, rules: SettlementRules = DEFAULT_RULES
 ) -> DataFrame:
     """Failing rows with the name of the check and ``occurrences``, the
-    number of failing rows each quarantine row stands for.
-
-    A row failing a row check is one quarantine row per check, with
-    ``occurrences`` 1. A repeated row is set aside once under
-    ``repeated_row`` with ``occurrences`` its copies beyond the first, so a
-    row repeated a billion times is still one quarantine row, not a billion
-    rows produced by one task.
+    number of stored rows each quarantine row stands for.
+
+    Every check depends only on the row's content, so identical rows are
+    first combined with their copy count (a partially aggregated grouping,
+    the one shuffle) and checked once: a distinct row appears once per
+    failed check with ``occurrences`` its copies, and once under
+    ``repeated_row`` with its copies beyond the first. The calls are read
+    once, and a row repeated a billion times is still a few quarantine rows.
     """
-    per_row = failed_checks(calls, parties, destinations, rules)
-    row_failures = per_row.select(
-        F.explode("_failed").alias("check"),
-        F.lit(1).cast("bigint").alias("occurrences"),
-        *[F.col(c) for c in calls.columns],
+    per_row = failed_checks(row_copies(calls), parties, destinations, rules)
+    entry_type = "array<struct<check:string,occurrences:bigint>>"
+    row_checks = F.transform(
+        "_failed",
+        lambda name: F.struct(name.alias("check"), F.col("copies").cast("bigint").alias("occurrences")),
     )
-    repeated = row_copies(calls).where(F.col("copies") > 1).select(
-        F.lit("repeated_row").alias("check"),
-        (F.col("copies") - 1).cast("bigint").alias("occurrences"),
+    repeated = F.when(
+        F.col("copies") > 1,
+        F.array(
+            F.struct(
+                F.lit("repeated_row").alias("check"),
+                (F.col("copies") - 1).cast("bigint").alias("occurrences"),
+            )
+        ),
+    ).otherwise(F.array().cast(entry_type))
+    return per_row.select(
+        F.explode(F.concat(row_checks.cast(entry_type), repeated)).alias("_entry"),
         *[F.col(c) for c in calls.columns],
-    )
-    return row_failures.unionByName(repeated)
+    ).select("_entry.check", "_entry.occurrences", *calls.columns)
 
 
 def quality_counts(failures: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ def grouped_calls_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def call_store_quality(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Failing rows per check; the failing rows go to a quarantine table
-    partitioned by check, each with the number of failing rows it stands
-    for (repeated rows are kept once with their extra copies).
+    partitioned by check, each distinct failing row once with the number of
+    stored rows it stands for.
 
     The per-check counts are observed while the quarantine is written, so
     the failures are computed once and not read back.

@@ -486,3 +486,49 @@ def all_bureaus_day(
         F.col("_class").alias("class"),
         *[F.col(c).cast(SUMMARY_TYPES[c]).alias(c) for c in DAY_COLUMNS],
     )
+
+
+def unbilled_traffic(bill_day: DataFrame, items: DataFrame, headers: DataFrame) -> DataFrame:
+    """Billable traffic that no statement covers, per office, cycle and carrier.
+
+    ``bill_day`` holds billable day rows of any number of closes (with
+    ``bureau_id`` and ``billing_cycle_id``). A carrier is covered in an
+    office and cycle when a statement header of that office names it as the
+    party and has at least one ledger item of that cycle (items meet headers
+    on statement id and office, as in the statement). Traffic is summed per
+    office, cycle and carrier first (partial aggregation), so only those
+    sums meet the covered set, in an anti join. A null carrier is never
+    covered and is reported.
+    """
+    traffic = bill_day.groupBy("bureau_id", "billing_cycle_id", "trans_co").agg(
+        F.count(F.lit(1)).alias("summary_rows"),
+        F.sum("counts").alias("counts"),
+        F.sum("seconds").alias("seconds"),
+        F.sum("settle_min").alias("settle_min"),
+    )
+    covered = (
+        items.select("gen_id", "bureau_id", "billing_cycle_id")
+        .join(headers.select("gen_id", "bureau_id", "cust_id"), ["gen_id", "bureau_id"])
+        .select(
+            F.col("bureau_id").cast("int").alias("_bureau"),
+            F.col("billing_cycle_id").cast("bigint").alias("_cycle"),
+            F.col("cust_id").alias("_party"),
+        )
+        .distinct()
+    )
+    unbilled = traffic.join(
+        covered,
+        (F.col("bureau_id") == F.col("_bureau"))
+        & (F.col("billing_cycle_id") == F.col("_cycle"))
+        & (F.col("trans_co") == F.col("_party")),
+        "left_anti",
+    )
+    return unbilled.select(
+        F.col("bureau_id").cast("int"),
+        F.col("billing_cycle_id").cast("bigint"),
+        F.col("trans_co").cast("int"),
+        F.col("summary_rows").cast("bigint"),
+        F.col("counts").cast("bigint"),
+        F.col("seconds").cast("bigint"),
+        F.col("settle_min").cast("bigint"),
+    )

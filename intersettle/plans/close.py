@@ -31,8 +31,10 @@ from intersettle.rules import DEFAULT_RULES, SettlementRules
 from intersettle.session import fresh_folder
 from intersettle.sinks.parquet import append, read_slice, replace_slice
 from intersettle.sources.tables import (
+    ACCT_ITEM,
     BILLING_CYCLE,
     CALL_DETAIL,
+    GEN_ITEM,
     GROUPED_CALLS,
     SETTLE_PARTY,
     read_table,
@@ -409,3 +411,18 @@ def cycle_check(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(read_table(spark, root, CALL_DETAIL).select("settle_month"))
     )
     return ops.cycle_lookup(months, read_table(spark, root, BILLING_CYCLE))
+
+
+def unbilled_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Carriers with billable day traffic in an office and cycle that no
+    statement of that office and cycle covers, with the traffic at stake.
+
+    The billable traffic is that of every office and cycle's close,
+    classified in one pass (``close_all_bureaus``); the statements are the
+    ledger's headers with their items.
+    """
+    gc, sp, bc = _sources(spark, root)
+    bill_day = ops.all_bureaus_day(gc, sp, bc).where(F.col("class") == ops.BILL)
+    return ops.unbilled_traffic(
+        bill_day, read_table(spark, root, ACCT_ITEM), read_table(spark, root, GEN_ITEM)
+    )

@@ -29,3 +29,42 @@ REPORTS = {
 def test_close_report_matches_sql(spark, name, sf):
     folder = scale_dir(sf)
     assert_same_rows(REPORTS[name](spark, folder), duck_views(folder), reference_sql(name))
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_unbilled_traffic_matches_single_closes(spark, sf):
+    """Brute force: run the single close of every office and cycle, sum its
+    billable day rows per carrier in Python, and drop the carriers that a
+    statement header of that office has items for in that cycle."""
+    import collections
+
+    folder = scale_dir(sf)
+    con = duck_views(folder)
+    offices = {r[0] for r in con.sql("SELECT DISTINCT route_id FROM grouped_calls").fetchall()}
+    cycles = {r[0] for r in con.sql("SELECT DISTINCT settle_month FROM grouped_calls").fetchall()}
+    covered = set(
+        con.sql(
+            "SELECT DISTINCT i.bureau_id, i.billing_cycle_id, g.cust_id FROM acct_item i "
+            "JOIN gen_item g ON i.gen_id = g.gen_id AND i.bureau_id = g.bureau_id"
+        ).fetchall()
+    )
+    want = {}
+    for office in sorted(offices):
+        for cycle in sorted(cycles):
+            sums = collections.defaultdict(lambda: [0, 0, 0, 0])
+            for r in plans.day_bill(spark, folder, office, cycle).collect():
+                s = sums[r.trans_co]
+                s[0] += 1
+                s[1] += r.counts or 0
+                s[2] += r.seconds or 0
+                s[3] += r.settle_min or 0
+            for carrier, s in sums.items():
+                if carrier is None or (office, cycle, carrier) not in covered:
+                    want[(office, cycle, carrier)] = tuple(s)
+    got = {
+        (r.bureau_id, r.billing_cycle_id, r.trans_co): (
+            r.summary_rows, r.counts or 0, r.seconds or 0, r.settle_min or 0
+        )
+        for r in plans.unbilled_traffic(spark, folder).collect()
+    }
+    assert got == want

@@ -81,9 +81,12 @@ def call_store_quality(spark: SparkSession, root: str, quarantine: str | None =
         F.coalesce(F.sum(F.when(F.col("check") == name, F.col("occurrences"))), F.lit(0)).alias(name)
         for name in ops.QUALITY_CHECKS
     ]
-    failures.observe(observed, *counts).write.mode("errorifexists").partitionBy("check").parquet(
-        quarantine
-    )
+    # Rebalanced by check: adaptive execution merges the sparse failures of
+    # many tasks into files of a useful size and splits a check that fails
+    # on most rows.
+    failures.observe(observed, *counts).hint("rebalance", "check").write.mode(
+        "errorifexists"
+    ).partitionBy("check").parquet(quarantine)
     metrics = observed.get
     return spark.createDataFrame(
         [(name, int(metrics[name])) for name in ops.QUALITY_CHECKS], "check string, failing_rows bigint"

@@ -380,7 +380,7 @@ def all_bureaus(spark: SparkSession, root: str, output: str | None = None) -> Da
     partitioned by bureau and cycle, and read back."""
     gc, sp, bc = _sources(spark, root)
     output = output or fresh_folder(spark, "close-all")
-    result = ops.all_bureaus_day(gc, sp, bc)
+    result = ops.all_bureaus_day(gc, sp, bc).hint("rebalance", "bureau_id", "billing_cycle_id")
     result.write.mode("errorifexists").partitionBy("bureau_id", "billing_cycle_id").parquet(output)
     stored = spark.read.parquet(output)
     return stored.select(

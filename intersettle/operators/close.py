@@ -532,3 +532,44 @@ def unbilled_traffic(bill_day: DataFrame, items: DataFrame, headers: DataFrame)
         F.col("seconds").cast("bigint"),
         F.col("settle_min").cast("bigint"),
     )
+
+
+def statements_without_traffic(
+    bill_day: DataFrame, traffic_cycles: DataFrame, items: DataFrame, headers: DataFrame
+) -> DataFrame:
+    """Statements whose party has no billable traffic in their office and cycle.
+
+    A statement counts for every cycle its items carry, but only cycles in
+    ``traffic_cycles`` (one column, ``billing_cycle_id``) are judged, since
+    traffic of other cycles is not at hand. Per statement and cycle the
+    items are counted; the billable side is reduced to its distinct
+    (office, cycle, carrier) keys before the anti join.
+    """
+    cycles = traffic_cycles.select(F.col("billing_cycle_id").cast("bigint").alias("_cycle")).distinct()
+    billed = (
+        items.select("gen_id", "bureau_id", F.col("billing_cycle_id").cast("bigint").alias("_cycle"))
+        .join(cycles, "_cycle", "left_semi")
+        .join(headers.select("gen_id", "bureau_id", "ref_no", "cust_id"), ["gen_id", "bureau_id"])
+        .groupBy("bureau_id", "_cycle", "cust_id", "gen_id", "ref_no")
+        .agg(F.count(F.lit(1)).alias("items"))
+    )
+    traffic = bill_day.select(
+        F.col("bureau_id").cast("int").alias("_bureau"),
+        F.col("billing_cycle_id").cast("bigint").alias("_traffic_cycle"),
+        F.col("trans_co").alias("_carrier"),
+    ).distinct()
+    idle = billed.join(
+        traffic,
+        (F.col("bureau_id") == F.col("_bureau"))
+        & (F.col("_cycle") == F.col("_traffic_cycle"))
+        & (F.col("cust_id") == F.col("_carrier")),
+        "left_anti",
+    )
+    return idle.select(
+        F.col("bureau_id").cast("int"),
+        F.col("_cycle").alias("billing_cycle_id"),
+        F.col("cust_id").cast("bigint"),
+        F.col("gen_id").cast("bigint"),
+        "ref_no",
+        F.col("items").cast("bigint"),
+    )

@@ -426,3 +426,17 @@ def unbilled_traffic(spark: SparkSession, root: str) -> DataFrame:
     return ops.unbilled_traffic(
         bill_day, read_table(spark, root, ACCT_ITEM), read_table(spark, root, GEN_ITEM)
     )
+
+
+def statements_without_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Statements (header and cycle) whose party had no billable day traffic
+    in the statement's office and cycle, for the cycles a close can judge:
+    those the traffic holds that have exactly one billing-cycle row."""
+    gc, sp, bc = _sources(spark, root)
+    bill_day = ops.all_bureaus_day(gc, sp, bc).where(F.col("class") == ops.BILL)
+    traffic_cycles = gc.select(F.col("settle_month").alias("billing_cycle_id")).join(
+        ops.valid_cycles(bc), F.col("billing_cycle_id") == F.col("_valid_cycle"), "left_semi"
+    )
+    return ops.statements_without_traffic(
+        bill_day, traffic_cycles, read_table(spark, root, ACCT_ITEM), read_table(spark, root, GEN_ITEM)
+    )

@@ -68,3 +68,37 @@ def test_unbilled_traffic_matches_single_closes(spark, sf):
         for r in plans.unbilled_traffic(spark, folder).collect()
     }
     assert got == want
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_statements_without_traffic_match_single_closes(spark, sf):
+    """Brute force: a statement of a judged cycle is listed when the single
+    close of its office and cycle has no billable row for its party."""
+    import collections
+
+    folder = scale_dir(sf)
+    con = duck_views(folder)
+    judged = {
+        r[0]
+        for r in con.sql(
+            "SELECT DISTINCT g.settle_month FROM grouped_calls g JOIN "
+            "(SELECT billing_cycle_id FROM billing_cycle GROUP BY 1 HAVING count(*) = 1) b "
+            "ON g.settle_month = b.billing_cycle_id"
+        ).fetchall()
+    }
+    statements = con.sql(
+        "SELECT i.bureau_id, i.billing_cycle_id, g.cust_id, g.gen_id, g.ref_no, count(*) "
+        "FROM acct_item i JOIN gen_item g ON i.gen_id = g.gen_id AND i.bureau_id = g.bureau_id "
+        "GROUP BY i.bureau_id, i.billing_cycle_id, g.cust_id, g.gen_id, g.ref_no"
+    ).fetchall()
+    statements = [s for s in statements if s[1] in judged]
+    billed = {
+        (office, cycle): {
+            r.trans_co for r in plans.day_bill(spark, folder, office, cycle).select("trans_co").collect()
+        }
+        for office, cycle in {(s[0], s[1]) for s in statements}
+    }
+    want = collections.Counter(s for s in statements if s[2] not in billed[(s[0], s[1])])
+    got = collections.Counter(tuple(r) for r in plans.statements_without_traffic(spark, folder).collect())
+    assert want
+    assert got == want

@@ -108,3 +108,35 @@ def test_plans_have_no_python_rows_or_nested_loops(spark, name):
 def test_cycle_filter_reaches_the_scan(spark):
     plan = _plan(close.day_bill(spark, scale_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(settle_month), EqualTo(settle_month,202604000)" in plan
+
+
+def test_load_checks_read_only_the_loaded_files_of_the_store(spark):
+    from intersettle.plans import loads
+
+    import re
+
+    plan = _plan(loads.file_load_status(spark, scale_dir("sf0.001")))
+    # One file gives an equality, several an IN list.
+    assert re.search(r"PushedFilters: \[[^\]]*(In|EqualTo)\(file_id,", plan)
+
+
+def test_ingest_looks_up_only_its_own_files_in_the_store(spark):
+    from intersettle.plans import loads
+    from intersettle.session import fresh_folder
+    from intersettle.sources.tables import SWITCH_LINES, read_table
+
+    lines = read_table(spark, scale_dir("sf0.001"), SWITCH_LINES)
+    store = fresh_folder(spark, "store")
+    loads.run_ingest(spark, lines, store, fresh_folder(spark, "quarantine"))
+    import re
+
+    plan = _plan(loads.pending_lines(spark, lines, store))
+    assert re.search(r"PushedFilters: \[[^\]]*(In|EqualTo)\(file_name,", plan)
+
+
+def test_term_counts_run_the_text_work_once(spark):
+    from intersettle.operators import terms as term_ops
+    from intersettle.sources.tables import DOCUMENTS, read_table
+
+    plan = _plan(term_ops.term_counts(read_table(spark, scale_dir("sf0.001"), DOCUMENTS)))
+    assert plan.count("array_distinct") == 1

@@ -79,6 +79,7 @@ PLAN_QUERIES = [
     "close_day_bill", "close_hour_nobill", "detail_day_bill", "detail_hour_nobill", "all_statements",
     "statement_orphans", "reconcile_load", "file_load_status", "enrich_calls", "destination_traffic",
     "call_store_quality", "carrier_monthly_traffic", "peer_account_compare", "top_terms",
+    "unbilled_traffic", "statements_without_traffic",
 ]
 
 
@@ -99,6 +100,8 @@ def test_plans_have_no_python_rows_or_nested_loops(spark, name):
         "call_store_quality": analysis.call_store_quality,
         "carrier_monthly_traffic": analysis.carrier_monthly_traffic,
         "peer_account_compare": analysis.peer_account_compare, "top_terms": analysis.top_terms,
+        "unbilled_traffic": close_plans.unbilled_traffic,
+        "statements_without_traffic": close_plans.statements_without_traffic,
     }
     plan = _plan(queries[name](spark, scale_dir("sf0.001")))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from intersettle.operators import loads as load_ops
 from intersettle.plans.loads import STORE_COLUMNS
+from intersettle.session import is_file
 from intersettle.sources.switch_files import RAW_LAYOUT, rejected_lines
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,10 +62,8 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(stored.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    files = stored.inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
-        folder = path.rstrip("/").rsplit("/", 1)[0]
+    if is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 

@@ -11,7 +11,7 @@ from intersettle.operators import peers as peer_ops
 from intersettle.operators import terms as term_ops
 from intersettle.operators import traffic as ops
 from intersettle.session import checkpoint_root, fresh_folder
-from intersettle.sinks.parquet import write_new
+from intersettle.sinks.parquet import materialize, write_new
 from intersettle.sources.tables import (
     CALL_DETAIL,
     DEST_CODE,
@@ -148,12 +148,11 @@ def peer_disputes(spark: SparkSession, root: str) -> DataFrame:
 def top_terms(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Most frequent terms by document count.
 
-    The term counts are checkpointed under the session's checkpoint folder,
-    so the ranking and the count left over read them without rescanning the
-    documents.
+    The term counts are stored as Parquet under the session's checkpoint
+    folder, so the ranking and the count left over read them without
+    rescanning the documents.
     """
-    checkpoint_root(spark)
-    counts = term_ops.term_counts(read_table(spark, root, DOCUMENTS)).checkpoint()
+    counts = materialize(term_ops.term_counts(read_table(spark, root, DOCUMENTS)), "term-counts")
     return term_ops.rank_terms(counts, k)
 
 

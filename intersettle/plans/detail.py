@@ -4,7 +4,8 @@
 builds the four bureau-1 summaries and replaces each target table, logging
 the rows and seconds written (observed during the write, no second pass).
 The store is scanned once: its calls are grouped by the hour keys and
-checkpointed, and the four summaries are read from those groups.
+stored as Parquet under the checkpoint folder, and the four summaries are
+read from those groups.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from intersettle.operators import detail as ops
 from intersettle.operators.parties import party_flags
 from intersettle.rules import DEFAULT_RULES, SettlementRules
-from intersettle.session import checkpoint_root, fresh_folder
+from intersettle.session import fresh_folder
+from intersettle.sinks.parquet import materialize
 from intersettle.sources.tables import CALL_DETAIL, SETTLE_PARTY, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -50,8 +52,7 @@ def run_detail_job(
     paths; each table is replaced. Returns rows and seconds per summary.
     """
     calls = spark.read.parquet(store_path)
-    checkpoint_root(spark)
-    groups = ops.detail_hour_groups(calls, party_flags(parties, rules), rules).checkpoint()
+    groups = materialize(ops.detail_hour_groups(calls, party_flags(parties, rules), rules), "detail-groups")
     written = {}
     for name, df in ops.summaries_from_groups(groups, rules=rules).items():
         obs = Observation()

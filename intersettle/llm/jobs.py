@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intersettle.llm import near_duplicates as near
-from intersettle.llm import repeats
+from intersettle.llm import personal_data, quality, repeats
 from intersettle.sources.tables import read_table
 
 
@@ -23,3 +23,24 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies of each document: 5-word shingles, Jaccard similarity of 0.8 or more."""
     return near.near_duplicates(read_table(spark, tables, "documents"), length=5, percent=80)
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in each document: counts by kind and the spans as kind:start:end."""
+    found = personal_data.find_personal_data(read_table(spark, tables, "documents"))
+    kinds = F.array(*[F.lit(k) for k in personal_data.KINDS])
+    count = lambda k: F.size(F.filter("base_spans", lambda s: s["kind"] == k)).cast("long")
+    joined = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    return found.select(
+        "doc_id",
+        *[count(i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)],
+        F.sha2(joined("base_spans").cast("binary"), 256).alias("base_sha256"),
+        joined("spans").alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Statistics of each document and whether the quality rules keep it."""
+    return quality.quality_verdicts(read_table(spark, tables, "documents"))

@@ -11,7 +11,9 @@ regions around pivots:
    shingles are common. It only orders them and cannot lose a link.
 3. Documents that share such a shingle, and whose sizes allow a link, are put
    into the region of a pivot, the smallest of them. A document on the border
-   of several regions goes to each.
+   of several regions goes to each. Counts of its shingles by range of hashes
+   show cheaply which members of a region cannot have a partner there; only the
+   texts of the others travel.
 4. Each region joins its documents exactly: distances to one member after
    another are computed, and by the triangle inequality only documents whose
    distances to every such member differ by at most ``1 - t`` can be linked. The
@@ -30,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intersettle.llm.tables import components, packed_documents, stored, unpack_column
+from intersettle.llm.tables import components, group_bounds, packed_documents, stored, unpack_column, whole_groups
 from intersettle.llm.words import Words, gram_hashes, mix, slices, split_words
 
 #: Counters that tell common shingles from rare ones; 4 MB whatever the input's size.
@@ -39,6 +41,7 @@ SKETCH_BITS = 20
 REGION_SIZE = 4000
 
 _CHUNKS = 64
+_REGION = ["pivot", "block_a", "block_b"]
 
 
 def shingle_sets(words: Words, length: int) -> Iterator[np.ndarray]:
@@ -58,6 +61,52 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
+def shares(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall in each of ``2 ** k`` equal ranges of hashes, about
+    three to six in each. The counts fit a byte: hashes spread evenly."""
+    bits = max(len(shingles) // 3, 1).bit_length() - 1
+    ranges = shingles >> np.uint64(64 - bits) if bits else np.zeros(len(shingles), np.uint64)
+    return np.bincount(ranges.astype(np.int64), minlength=1 << bits).astype(np.uint8)
+
+
+def have_partner(sizes: np.ndarray, counts: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which members of a region may be linked with another one.
+
+    Two sets have at most as many shingles in common as the smaller counts of
+    their ranges add up to, so no link is lost.
+    """
+    found = np.zeros(len(sizes), bool)
+    widths = np.array([len(c) for c in counts])
+    for width in np.unique(widths):
+        # A linked set has the same number of ranges, or twice as many.
+        rows = np.flatnonzero((widths == width) | (widths == 2 * width))
+        table = np.array([c if len(c) == width else c.reshape(-1, 2).sum(axis=1) for c in (counts[r] for r in rows)], np.uint8)
+        n = sizes[rows]
+        for i in range(len(rows)):
+            if found[rows[i]]:
+                continue
+            near = np.flatnonzero(100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
+            common = np.minimum(table[near], table[i]).sum(axis=1, dtype=np.int64)
+            linked = near[100 * common >= percent * (n[near] + n[i] - common)]
+            if len(linked) > 1:  # itself and others
+                found[rows[linked]] = True
+    return found
+
+
+def _with_partner(members: DataFrame, percent: int) -> DataFrame:
+    """Drop the members of each region that cannot be linked with any other of it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, _REGION):
+            sizes = batch.column("n_shingles").to_numpy()
+            counts = [np.frombuffer(c, np.uint8) for c in batch.column("counts").to_pylist()]
+            keep = np.concatenate([have_partner(sizes[lo:hi], counts[lo:hi], percent) for lo, hi in group_bounds(batch, _REGION)])
+            yield batch.filter(pa.array(keep)).select([*_REGION, "doc_id"])
+
+    dealt = members.select(*_REGION, "doc_id", "n_shingles", "counts").repartition(*_REGION).sortWithinPartitions(*_REGION)
+    return dealt.mapInArrow(run, "pivot long, block_a int, block_b int, doc_id long")
+
+
 def shingle_levels(docs: DataFrame, length: int) -> np.ndarray:
     """How common the shingles of each counter are, in half powers of two above the median."""
     size = (1 << SKETCH_BITS) // _CHUNKS
@@ -94,8 +143,9 @@ def shingle_levels(docs: DataFrame, length: int) -> np.ndarray:
 
 
 def profiles(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, keys): each document's set size, a
-    128-bit digest of its set, and the shingles of which a linked set shares one."""
+    """(doc_id, n_shingles, set_a, set_b, counts, keys): each document's set size,
+    a 128-bit digest of its set, its ``shares``, and the shingles of which a
+    linked set has one too."""
     levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, length))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,18 +156,18 @@ def profiles(docs: DataFrame, length: int, percent: int) -> DataFrame:
                     scrambled = mix(s)
                     n = len(s)
                     order = np.lexsort((scrambled, levels.value[_counter(s)]))[: n - -(-n * percent // 100) + 1]
-                    rows.append((n, int(scrambled.sum(dtype=np.uint64)), int(mix(scrambled).sum(dtype=np.uint64)), s[order]))
-            n, a, b, keys = zip(*rows, strict=True) if rows else ((), (), (), ())
+                    rows.append((n, int(scrambled.sum(dtype=np.uint64)), int(mix(scrambled).sum(dtype=np.uint64)), shares(s).tobytes(), s[order]))
+            n, a, b, counts, keys = zip(*rows, strict=True) if rows else [()] * 5
             signed = lambda x: np.array(x, np.uint64).view(np.int64)
             ends = np.cumsum([0, *map(len, keys)])
             flat = signed(np.concatenate(keys)) if keys else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(signed(a)), pa.array(signed(b)),
+                [batch.column(0), pa.array(n, pa.int64()), pa.array(signed(a)), pa.array(signed(b)), pa.array(counts, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "keys"],
+                ["doc_id", "n_shingles", "set_a", "set_b", "counts", "keys"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, counts binary, keys array<long>")
 
 
 def regions(keys: DataFrame, percent: int) -> DataFrame:
@@ -194,43 +244,22 @@ def region_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
 def _links(members: DataFrame, length: int, percent: int) -> DataFrame:
     """(a, b): links inside regions; ``members`` has region columns, doc_id and packed texts."""
 
-    def solve(ids: list[int], texts: pa.Array) -> list[tuple[int, int]]:
-        sets = []
-        for lo, hi in slices(texts):
-            sets += shingle_sets(split_words(texts.slice(lo, hi - lo), lower=True), length)
-        return region_links(np.array(ids), sets, percent)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        region, held = None, []
-        links: list[tuple[int, int]] = []
-
-        def close() -> None:
-            if held:
-                table = pa.concat_tables(held).combine_chunks()
-                packed = [c.chunk(0) for c in table.columns]
-                links.extend(solve(packed[0].to_pylist(), unpack_column(packed[1], packed[2])))
-                held.clear()
-
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            key = np.stack([batch.column(i).to_numpy() for i in range(3)])
-            edges = np.flatnonzero(np.r_[True, (key[:, 1:] != key[:, :-1]).any(axis=0)]) if len(batch) else []
-            for lo, hi in zip(edges, [*edges[1:], len(batch)], strict=True):
-                if tuple(key[:, lo]) != region:
-                    close()
-                    region = tuple(key[:, lo])
-                held.append(table.slice(lo, hi - lo).select(["doc_id", "text_bytes", "text_packed"]))
-            yield _pairs(links)
-            links.clear()
-        close()
-        yield _pairs(links)
-
-    def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
-        a, b = zip(*links, strict=True) if links else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    dealt = members.select("pivot", "block_a", "block_b", "doc_id", "text_bytes", "text_packed")
-    dealt = dealt.repartition("pivot", "block_a", "block_b").sortWithinPartitions("pivot", "block_a", "block_b", "doc_id")
+        for batch in whole_groups(batches, _REGION):
+            ids = batch.column("doc_id").to_numpy()
+            links: list[tuple[int, int]] = []
+            for start, end in group_bounds(batch, _REGION):
+                part = batch.slice(start, end - start)
+                texts = unpack_column(part.column("text_bytes"), part.column("text_packed"))
+                sets: list[np.ndarray] = []
+                for lo, hi in slices(texts):
+                    sets += shingle_sets(split_words(texts.slice(lo, hi - lo), lower=True), length)
+                links += region_links(ids[start:end], sets, percent)
+            a, b = zip(*links, strict=True) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    dealt = members.select(*_REGION, "doc_id", "text_bytes", "text_packed")
+    dealt = dealt.repartition(*_REGION).sortWithinPartitions(*_REGION, "doc_id")
     return dealt.mapInArrow(run, "a long, b long")
 
 
@@ -272,11 +301,13 @@ def near_duplicates(
         F.explode("keys").alias("key"), "n_shingles", "doc_id"
     )
     members = stored(regions(keys, percent), "regions")
-    placed = _in_blocks(members, region_size).join(packed_documents(docs).dropDuplicates(["doc_id"]), "doc_id")
+    one_each = sets.dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "counts")
+    members = stored(_with_partner(_in_blocks(members, region_size).join(one_each, "doc_id"), percent), "regions")
+    placed = members.join(packed_documents(docs).dropDuplicates(["doc_id"]), "doc_id")
     joined = components(_links(placed, length, percent))
     named = classes.join(joined, F.col("class_id") == F.col("node"), "left").select(
         *same_set, F.coalesce("component", "class_id").alias("component_id")
     )
-    return sets.drop("keys").join(named, same_set, "left").select(
+    return sets.drop("keys", "counts").join(named, same_set, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

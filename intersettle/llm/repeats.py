@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intersettle.llm.tables import packed_documents, stored, unpack_column
+from intersettle.llm.tables import packed_documents, stored, unpack_column, whole_groups
 from intersettle.llm.words import Words, gram_hashes, slices, split_words, window_minimum
 
 #: Words in the runs whose smallest hash names the bucket.
@@ -114,34 +114,13 @@ def _verdicts(strings: DataFrame, window: int) -> DataFrame:
     """(minimiser, bucket, digest, smallest): the smallest document of each window of each string."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not len(batch):
-                continue
-            key = np.stack([batch.column(0).to_numpy(), batch.column(2).to_numpy()])
-            same = (key == key[:, -1:]).all(axis=0)
-            last = len(batch) if same.all() and held and _key(held[-1]) == _key(batch) else int(np.argmax(same))
-            if last == len(batch):  # one bucket goes on through the whole batch
-                held.append(batch)
-                continue
-            if last or held and _key(held[-1]) != _key(batch):
-                yield judged([*held, batch.slice(0, last)])
-                held = []
-            held.append(batch.slice(last))
-        if held:
-            yield judged(held)
-
-    def _key(batch: pa.RecordBatch) -> tuple:
-        return batch.column(0)[-1].as_py(), batch.column(2)[-1].as_py()
-
-    def judged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        batch = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
-        found = smallest_documents(batch, window)
-        ends = np.cumsum([0, *map(len, found)])
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(2), batch.column(3), lists], ["minimiser", "bucket", "digest", "smallest"]
-        )
+        for batch in whole_groups(batches, ["minimiser", "bucket"]):
+            found = smallest_documents(batch, window)
+            ends = np.cumsum([0, *map(len, found)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), batch.column(3), lists], ["minimiser", "bucket", "digest", "smallest"]
+            )
 
     distinct = strings.groupBy("minimiser", "buckets", "bucket", "digest", "string").agg(F.min("doc_id").alias("doc_id"))
     dealt = distinct.repartition("minimiser", "bucket").sortWithinPartitions("minimiser", "bucket")

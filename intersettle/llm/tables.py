@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,37 @@ def packed_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Regroup sorted batches so that no group of equal ``keys`` is cut."""
+
+    def merged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        return pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+
+    held: list[pa.RecordBatch] = []
+    current = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        columns = [batch.column(k).to_numpy() for k in keys]
+        last = tuple(c[-1] for c in columns)
+        tail = int(np.argmax(np.logical_and.reduce([c == c[-1] for c in columns])))
+        if tail or (held and last != current):
+            yield merged([*held, batch.slice(0, tail)])
+            held = []
+        held.append(batch.slice(tail))
+        current = last
+    if held:
+        yield merged(held)
+
+
+def group_bounds(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[int, int]]:
+    """Row ranges of the groups of equal ``keys`` in a sorted batch."""
+    new = np.ones(len(batch), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in (batch.column(k).to_numpy() for k in keys)])
+    heads = np.flatnonzero(new)
+    return zip(heads.tolist(), [*heads[1:].tolist(), len(batch)], strict=True)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) of an undirected edge list (a, b) of long ids.
 

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, dtype=bool)
@@ -111,7 +111,7 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     first = np.searchsorted(starts, offsets)
     if not len(starts):
         return Words(data, np.zeros(0, np.uint64), starts, ends, first)
-    size = 1 << max(n, SLICE_BYTES).bit_length()
+    size = 1 << (max(n, SLICE_BYTES) - 1).bit_length()
     up, down = _powers(size)
     value = data.astype(np.uint64)
     value += np.uint64(1)

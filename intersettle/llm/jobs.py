@@ -6,14 +6,21 @@ with texts and files reduced to digests that can be compared between runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intersettle.llm import near_duplicates as near
-from intersettle.llm import personal_data, quality, repeats
+from intersettle.llm import byte_pairs, packing, personal_data, quality, repeats
 from intersettle.sources.tables import read_table
 
 
+def rank_file() -> str:
+    """The byte-pair vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier one has."""
     kept = repeats.remove_repeats(read_table(spark, tables, "documents"), window=50)
@@ -44,3 +51,17 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Statistics of each document and whether the quality rules keep it."""
     return quality.quality_verdicts(read_table(spark, tables, "documents"))
+
+
+def byte_pair_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Token ids of each document and the text they decode to, as digests."""
+    encoded = byte_pairs.encode_texts(read_table(spark, tables, "documents"), rank_file())
+    decoded = byte_pairs.decode_texts(encoded, rank_file())
+    return decoded.select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents packed into training sequences of 1024 tokens."""
+    return packing.packed_sequences(read_table(spark, tables, "documents"), rank_file(), length=1024, end=2)

@@ -95,6 +95,19 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
         lo = hi
 
 
+def piece_hashes(data: np.ndarray, starts: np.ndarray, inside: np.ndarray | None = None) -> np.ndarray:
+    """Hash of the bytes from each start to the next one; only those ``inside``, if given."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    up, down = _powers(1 << (max(len(data), SLICE_BYTES) - 1).bit_length())
+    value = data.astype(np.uint64)
+    value += np.uint64(1)
+    if inside is not None:
+        value *= inside
+    value *= up[: len(data)]
+    return mix(np.add.reduceat(value, starts) * down[starts])
+
+
 def split_words(column: pa.Array, lower: bool = False) -> Words:
     """Find and hash the words of a text column; ``lower`` folds A-Z first."""
     data, offsets = text_bytes(column)
@@ -109,16 +122,7 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     starts = np.flatnonzero(inside & ~joined[:n])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
     first = np.searchsorted(starts, offsets)
-    if not len(starts):
-        return Words(data, np.zeros(0, np.uint64), starts, ends, first)
-    size = 1 << (max(n, SLICE_BYTES) - 1).bit_length()
-    up, down = _powers(size)
-    value = data.astype(np.uint64)
-    value += np.uint64(1)
-    value *= inside
-    value *= up[:n]
-    sums = np.add.reduceat(value, starts)
-    return Words(data, mix(sums * down[starts]), starts, ends, first)
+    return Words(data, piece_hashes(data, starts, inside), starts, ends, first)
 
 
 def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intersettle.llm import near_duplicates as near
-from intersettle.llm import byte_pairs, packing, personal_data, quality, repeats
+from intersettle.llm import (
+    byte_pairs,
+    html_text,
+    language_model,
+    line_templates,
+    neighbours,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+)
 from intersettle.sources.tables import read_table
 
 
@@ -65,3 +75,24 @@ def byte_pair_ids(spark: SparkSession, tables: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into training sequences of 1024 tokens."""
     return packing.packed_sequences(read_table(spark, tables, "documents"), rank_file(), length=1024, end=2)
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The visible text of each web page."""
+    return html_text.page_texts(read_table(spark, tables, "pages"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How probable each document is under a model of the corpus, and by word frequency alone."""
+    return language_model.score_documents(read_table(spark, tables, "documents"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document without the lines that recur across documents."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    return neighbours.nearest(read_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, k=20)

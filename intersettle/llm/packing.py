@@ -97,7 +97,7 @@ def configurations(histogram: np.ndarray, rounds: int = ROUNDS) -> list[tuple[in
     for times, counts in sorted(mix.values(), key=lambda x: -x[0]):
         if (counts * lengths).sum() >= n - 1:
             used = counts > 0
-            take(min(round(times), int((left[used] // counts[used]).min())), counts)
+            take(min(int(times), int((left[used] // counts[used]).min())), counts)
     while left.any():  # each turn uses up one length at least
         counts = _filled(left)
         used = counts > 0

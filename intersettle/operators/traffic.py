@@ -252,6 +252,12 @@ def approx_duration_quantiles(calls: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 def audit_sample(calls: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """Each call kept independently with probability ``fraction``; a seed
-    reproduces the sample over the same stored input."""
-    return calls.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each call kept independently with probability ``fraction``.
+
+    A call is drawn by a hash of the seed, its file and its row in the file, so
+    a seed gives the same sample however the input is split into tasks.
+    ``calls`` must come straight from stored files.
+    """
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    steps = 1_000_000_000
+    return calls.where(F.pmod(draw, F.lit(steps)) < round(fraction * steps))

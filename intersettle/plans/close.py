@@ -70,6 +70,10 @@ class CloseError(RuntimeError):
     """A close that could not finish; its failure is in the run log."""
 
 
+class CycleError(CloseError):
+    """The cycle does not have exactly one row among the billing cycles."""
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now()
 
@@ -179,7 +183,7 @@ def run_monthly_close(
                 table[SETTLE_CARRIER],
                 part,
             )
-            raise CloseError(f"billing cycle {cycle} has {n} rows in billing_cycle, expected 1")
+            raise CycleError(f"billing cycle {cycle} has {n} rows in billing_cycle, expected 1")
 
         flags = party_flags(parties, rules).cache()
 
@@ -328,8 +332,8 @@ def monthly_close(
     warehouse = warehouse or fresh_folder(spark, "close")
     try:
         run_monthly_close(spark, gc, sp, bc, warehouse, bureau, cycle, data_class)
-    except CloseError:
-        pass
+    except CycleError:
+        pass  # the run log has the failure, and the outputs are empty
     report = close_report(spark, warehouse, bureau, cycle).unionByName(
         _run_log_rows(spark, warehouse, bureau, cycle)
         .orderBy(F.col("end_time").desc())
@@ -367,7 +371,7 @@ def rerun(
             run_monthly_close(
                 spark, gc, sp, bc, warehouse, bureau, cycle, data_class, stop_after=stop
             )
-        except CloseError:
+        except CycleError:
             pass
     log_rows = _run_log_rows(spark, warehouse, bureau, cycle).count()
     return close_report(spark, warehouse, bureau, cycle).withColumn(

@@ -91,11 +91,16 @@ def build_statement(
 ) -> tuple[int, DataFrame | str]:
     """Replace the statement work table with one statement's lines.
 
+    The table is emptied first, so a failed build leaves no other statement in it.
+
     Returns ``(1, lines)`` with the lines read back from the work table, or
     ``(-1, message)`` when building failed.
     """
     try:
-        lines = ledger.for_statement(ref_no, bureau).all_lines()
+        one = ledger.for_statement(ref_no, bureau)
+        schema = ops.base_lines(one.detail(), one.sdr()).drop("bureau_id", "line_type").schema
+        replace_table(spark.createDataFrame([], schema), work_table)
+        lines = one.all_lines()
         replace_table(lines.drop("bureau_id", "line_type"), work_table)
         return 1, spark.read.parquet(work_table)
     except Exception as exc:

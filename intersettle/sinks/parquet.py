@@ -12,8 +12,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,12 +37,6 @@ def read_slice(spark: SparkSession, table: str, partition: dict[str, object]) ->
     return spark.read.parquet(slice_path(table, partition))
 
 
-@dataclass
-class AppendResult:
-    rows_added: int
-    rows_total: int
-
-
 # The most partition values whose row counts are collected to share out
 # write slots; the slot table (one row per value) is then broadcast.
 MAX_SLOT_VALUES = 100_000

@@ -10,6 +10,7 @@ named text, for loading into systems that type it themselves.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Columns of the carrier master file in order, with their types.
@@ -85,3 +86,18 @@ def read_carriers_as_text(spark: SparkSession, path: str) -> DataFrame:
     """The carrier file with every column as named text."""
     schema = T.StructType([T.StructField(name, T.StringType()) for name, _ in CARRIER_COLUMNS])
     return spark.read.option("header", False).schema(schema).csv(path)
+
+
+def parse_carriers(lines: DataFrame) -> DataFrame:
+    """The carrier file from a table of its lines: the typed columns, the raw
+    line where it does not fit them, and all fields as named text in ``as_text``.
+    Blank lines are left out."""
+    typed = carrier_schema(corrupt_column=True)
+    text = T.StructType([T.StructField(name, T.StringType()) for name, _ in CARRIER_COLUMNS])
+    options = {"timestampFormat": TIMESTAMP_FORMAT, "mode": "PERMISSIVE"}
+    ddl = lambda schema: ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    parsed = lines.where(F.trim("line") != "").select(
+        F.from_csv("line", ddl(typed), {**options, "columnNameOfCorruptRecord": CORRUPT_RECORD}).alias("typed"),
+        F.from_csv("line", ddl(text), options).alias("as_text"),
+    )
+    return parsed.select("typed.*", "as_text")

@@ -11,7 +11,7 @@ a word travels to the part that knows the word, is looked up there, and the
 logarithms are added up by document. Since each token of a text is also the
 context of one other, n(v) can be subtracted where the word v itself is looked up.
 
-A part stores its levels as Elias-Fano sequences, with one byte-sized quantised
+A part stores its levels as Elias-Fano sequences, with a two-byte quantised
 value table beside them, in one memory-mapped scratch file. Contexts are searched
 relative to their word.
 """

@@ -11,7 +11,9 @@ with a smaller doc_id is found exactly, and the words it covers are removed:
    their minimiser. Equal strings are combined on the way.
 4. In the bucket, the windows of all strings are sorted, which gives each
    window the smallest document that has it. A minimiser with very many strings
-   is divided into several buckets by the hash of the window.
+   is divided into several buckets by the hash of the string. The smallest
+   documents of its windows are then combined over all its buckets first, and
+   each bucket is told those of the windows it has.
 5. The verdicts return to the documents that hold the string.
 """
 
@@ -64,14 +66,13 @@ def _runs(docs: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _strings(wanted: DataFrame, window: int) -> DataFrame:
-    """One packed string for each wanted run of windows, and for each bucket its windows need."""
+    """The words of each wanted run of windows as one string."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = unpack_column(batch.column(1), batch.column(2))
             for lo, hi in slices(texts):
                 words = split_words(texts.slice(lo, hi - lo))
-                hashes = gram_hashes(words.hashes, window)
                 data = words.data.tobytes()
                 out: list[tuple] = []
                 runs = batch.column(3).slice(lo, hi - lo).to_pylist()
@@ -80,34 +81,62 @@ def _strings(wanted: DataFrame, window: int) -> DataFrame:
                         a = int(words.first[i]) + r["first"]
                         b = a + r["n"] + window - 1
                         string = b" ".join(data[words.starts[a] : words.ends[b - 1]].split())
-                        buckets = {0} if r["buckets"] == 1 else set((hashes[a : a + r["n"]] % np.uint64(r["buckets"])).tolist())
-                        out += [(doc, r["first"], r["minimiser"], r["buckets"], x, string) for x in buckets]
-                columns = zip(*out, strict=True) if out else [()] * 6
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-                names = ["doc_id", "first", "minimiser", "buckets", "bucket", "string"]
+                        out.append((doc, r["first"], r["minimiser"], r["buckets"], string))
+                columns = zip(*out, strict=True) if out else [()] * 5
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary()]
+                names = ["doc_id", "first", "minimiser", "buckets", "string"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    schema = "doc_id long, first int, minimiser long, buckets int, bucket int, string binary"
-    return wanted.select("doc_id", "text_bytes", "text_packed", "runs").mapInArrow(run, schema)
+    schema = "doc_id long, first int, minimiser long, buckets int, string binary"
+    strings = wanted.select("doc_id", "text_bytes", "text_packed", "runs").mapInArrow(run, schema)
+    strings = strings.withColumn("digest", F.xxhash64("string"))
+    return strings.withColumn("bucket", F.pmod("digest", "buckets").cast("int"))
 
 
-def smallest_documents(batch: pa.RecordBatch, window: int) -> list[np.ndarray]:
-    """For each string, the smallest document with each of its windows; rows
-    are strings of whole buckets (minimiser, buckets, bucket, digest, string, doc_id)."""
-    words = split_words(batch.column("string"))
+def _windows(strings: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of each window of the strings."""
+    words = split_words(strings)
     hashes = gram_hashes(words.hashes, window)
     at = np.flatnonzero(words.words_left()[: len(hashes)] >= window)
-    row = words.doc_of_word()[at]
-    hashes = hashes[at]
-    mini, buckets, bucket, doc = (batch.column(c).to_numpy()[row] for c in ("minimiser", "buckets", "bucket", "doc_id"))
-    own = hashes % buckets.astype(np.uint64) == bucket.astype(np.uint64)  # others are counted in their own bucket
+    return words.doc_of_word()[at], hashes[at]
+
+
+def smallest_documents(batch: pa.RecordBatch, window: int) -> list[np.ndarray]:
+    """For each string, the smallest document with each of its windows; rows are
+    strings of whole buckets (minimiser, bucket, digest, string, doc_id). A row
+    without a string says which document is the smallest with the window ``digest``."""
+    row, hashes = _windows(batch.column("string"), window)
+    told = np.flatnonzero(batch.column("string").is_null().to_numpy(zero_copy_only=False))
+    at = np.r_[row, told]
+    hashes = np.r_[hashes, batch.column("digest").to_numpy()[told].view(np.uint64)]
+    mini, doc = (batch.column(c).to_numpy()[at] for c in ("minimiser", "doc_id"))
     order = np.lexsort((doc, hashes, mini))
-    order = order[own[order]]
     head = np.ones(len(order), bool)
     head[1:] = (hashes[order][1:] != hashes[order][:-1]) | (mini[order][1:] != mini[order][:-1])
-    smallest = np.full(len(at), np.iinfo(np.int64).max)
+    smallest = np.empty(len(order), np.int64)
     smallest[order] = doc[order][head][np.cumsum(head) - 1]
-    return np.split(smallest, np.searchsorted(row, np.arange(1, len(batch))))
+    return np.split(smallest[: len(row)], np.searchsorted(row, np.arange(1, len(batch))))
+
+
+def _over_buckets(strings: DataFrame, window: int) -> DataFrame:
+    """(minimiser, bucket, digest, string, doc_id): the smallest document of each
+    window of the divided minimisers, for each bucket that has the window."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi in slices(batch.column(3)):
+                part = batch.slice(lo, hi - lo)
+                row, hashes = _windows(part.column(3), window)
+                keys = [part.column(i).to_numpy()[row] for i in range(3)]
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, keys), pa.array(hashes.view(np.int64))], ["minimiser", "bucket", "doc_id", "digest"]
+                )
+
+    divided = strings.where("buckets > 1").select("minimiser", "bucket", "doc_id", "string")
+    windows = divided.mapInArrow(run, "minimiser long, bucket int, doc_id long, digest long")
+    smallest = windows.groupBy("minimiser", "digest", "bucket").agg(F.min("doc_id").alias("doc_id"))
+    smallest = smallest.groupBy("minimiser", "digest").agg(F.min("doc_id").alias("doc_id"), F.collect_list("bucket").alias("in"))
+    return smallest.select("minimiser", F.explode("in").alias("bucket"), "digest", F.lit(None).cast("binary").alias("string"), "doc_id")
 
 
 def _verdicts(strings: DataFrame, window: int) -> DataFrame:
@@ -118,12 +147,12 @@ def _verdicts(strings: DataFrame, window: int) -> DataFrame:
             found = smallest_documents(batch, window)
             ends = np.cumsum([0, *map(len, found)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), batch.column(3), lists], ["minimiser", "bucket", "digest", "smallest"]
-            )
+            verdicts = pa.RecordBatch.from_arrays([*batch.columns[:3], lists], ["minimiser", "bucket", "digest", "smallest"])
+            yield verdicts.filter(batch.column("string").is_valid())
 
-    distinct = strings.groupBy("minimiser", "buckets", "bucket", "digest", "string").agg(F.min("doc_id").alias("doc_id"))
-    dealt = distinct.repartition("minimiser", "bucket").sortWithinPartitions("minimiser", "bucket")
+    distinct = strings.groupBy("minimiser", "bucket", "digest", "string").agg(F.min("doc_id").alias("doc_id"))
+    rows = distinct.unionByName(_over_buckets(strings, window))
+    dealt = rows.repartition("minimiser", "bucket").sortWithinPartitions("minimiser", "bucket")
     return dealt.mapInArrow(run, "minimiser long, bucket int, digest long, smallest array<long>")
 
 
@@ -180,8 +209,7 @@ def remove_repeats(
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("first", "n", "minimiser", "buckets")).alias("runs"))
     )
-    strings = _strings(packed_documents(known).join(wanted, "doc_id"), window)
-    strings = stored(strings.withColumn("digest", F.xxhash64("string")), "window-strings")
+    strings = stored(_strings(packed_documents(known).join(wanted, "doc_id"), window), "window-strings")
     verdicts = stored(_verdicts(strings, window), "window-verdicts")
     earlier = F.filter(
         F.transform("smallest", lambda low, i: F.when(low < F.col("doc_id"), F.col("first") + i)), lambda x: x.isNotNull()

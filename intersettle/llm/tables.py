@@ -59,10 +59,20 @@ def packed_documents(docs: DataFrame) -> DataFrame:
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """Regroup sorted batches so that no group of equal ``keys`` is cut."""
+    """Regroup sorted batches so that no group of equal ``keys`` is cut.
+
+    Binary and text columns get 64-bit offsets, as a column with 32-bit ones ends
+    at 2 GiB and a larger group would come in several pieces.
+    """
+    large = {pa.binary(): pa.large_binary(), pa.string(): pa.large_string()}
 
     def merged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        return pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        table = pa.Table.from_batches(parts)
+        table = table.cast(pa.schema([f.with_type(large.get(f.type, f.type)) for f in table.schema]))
+        whole = table.combine_chunks().to_batches()
+        if len(whole) != 1:
+            raise ValueError(f"a group of {table.num_rows} rows does not fit one batch")
+        return whole[0]
 
     held: list[pa.RecordBatch] = []
     current = None

@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from intersettle.llm.line_templates import drop_recurring_lines
 from intersettle.llm.near_duplicates import near_duplicates
-from intersettle.llm.repeats import remove_repeats
-from intersettle.llm.tables import components
+from intersettle.llm.repeats import _verdicts, remove_repeats
+from intersettle.llm.tables import components, whole_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -75,6 +77,21 @@ def test_repeated_passages_match_brute_force(documents, bucket_rows):
     assert sum(n for _, n, _ in expected.values()) > 300
 
 
+def test_groups_of_more_than_two_gigabytes_stay_whole():
+    size = 1_100_000_000
+    value = pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(np.array([0, size], np.int32)), pa.py_buffer(np.zeros(size, np.uint8))])
+    batches = [pa.RecordBatch.from_arrays([pa.array([7]), value], ["key", "value"]) for _ in range(2)]
+    assert [len(b) for b in whole_groups(iter(batches), ["key"])] == [2]
+
+
+def test_buckets_of_one_passage_agree_on_its_first_document(spark):
+    passage = " ".join(f"w{i}" for i in range(50))
+    rows = [(1, 8, i % 8, i, f"a{i} {passage} b{i}".encode(), 100 - i) for i in range(64)]
+    strings = spark.createDataFrame(rows, "minimiser long, buckets int, bucket int, digest long, string binary, doc_id long")
+    found = {r["digest"]: r["smallest"] for r in _verdicts(strings, 50).collect()}
+    assert found == {i: [100 - i, 37, 100 - i] for i in range(64)}
+
+
 def test_empty_table_and_clashing_columns(spark):
     rows = spark.createDataFrame([], "doc_id long, text string, key int, pivot int, lines_dropped int")
     assert near_duplicates(rows).collect() == remove_repeats(rows).collect() == drop_recurring_lines(rows).collect() == []

@@ -2,11 +2,13 @@
 
 Lines are sorted into a tree of fixed depth: by their number of tokens, then by
 their first ``LEAD`` tokens, with a wildcard for tokens that hold digits. In a
-leaf, a token that many lines have at its place is constant and any other one is
-a variable field, which gives each line its template. A template recurs when it
-stands in enough different surroundings. Surroundings, not documents, are
-counted: the lines of a document that was copied a thousand times always have the
-same neighbours and stay.
+leaf, a token that enough documents have at its place is constant and any other
+one is a variable field, which gives each line its template. A template recurs
+when enough different documents have it.
+
+Exact copies of a document count once. Near copies share nearly all their lines
+with each other, which does not make these lines boilerplate: only documents with
+enough text of their own count.
 
 Everything is built-in expressions, and every count is combined inside tasks
 before it travels, so one line may make up any share of the corpus.
@@ -24,72 +26,69 @@ from intersettle.llm.tables import stored
 LEAD = 3
 #: Fewest tokens of a line that can recur; shorter ones also repeat by chance.
 SHORTEST = 3
-#: Different surroundings from which on a template recurs.
-SURROUNDINGS = 10
-#: A constant token is at its place in one of so many lines of its leaf at least,
-#: which also limits how many constants a leaf has.
-RARITY = 200
+#: Different documents from which on a template recurs.
+DOCUMENTS = 10
+#: Least share of a document's characters outside the lines it has in common with
+#: ``DOCUMENTS`` others, for it to count. Near copies have less.
+OWN = 0.2
 
 _FIELD = "<*>"
 
 
-def _tokens(line: Column) -> Column:
-    return F.transform(words_of(line), lambda t: F.when(t.rlike("[0-9]"), _FIELD).otherwise(t))
+def _tokens(words: Column) -> Column:
+    return F.transform(words, lambda t: F.when(t.rlike("[0-9]"), _FIELD).otherwise(t))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, digest, place, line, around, leaf): one row for each line of enough tokens."""
-    leaf = lambda t: F.when(F.size(t) >= SHORTEST, F.xxhash64(F.size(t), F.slice(t, 1, LEAD)))
-    around = lambda lines, i: F.xxhash64(
-        F.coalesce(F.when(i > 0, F.get(lines, i - 1)), F.lit("")), F.coalesce(F.get(lines, i + 1), F.lit(""))
-    )
-    rows = lambda lines: F.transform(
-        lines, lambda x, i: F.struct(i.alias("place"), x.alias("line"), around(lines, i).alias("around"), let(_tokens(x), leaf).alias("leaf"))
-    )
-    split = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.explode(let(F.split("text", "\n"), rows)).alias("x"))
-    return split.select("doc_id", "digest", "x.*").where("leaf IS NOT NULL")
+    """(doc_id, digest, chars, place, length, tokens, leaf): one row for each line of enough tokens."""
+    rows = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("place"), F.length(x).alias("length"), words_of(x).alias("tokens")))
+    split = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.length("text").alias("chars"), F.explode(rows).alias("x"))
+    split = split.select("doc_id", "digest", "chars", "x.*").where(F.size("tokens") >= SHORTEST)
+    return split.withColumn("leaf", F.xxhash64(F.size("tokens"), _tokens(F.slice("tokens", 1, LEAD))))
+
 
+def _common(lines: DataFrame, key: str, documents: int) -> DataFrame:
+    """The values of ``key`` that at least so many different documents have."""
+    return lines.select(key, "digest").distinct().groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= documents).select(key)
 
-def _surroundings(lines: DataFrame, *keys: str) -> DataFrame:
-    """Lines and different surroundings for each combination of ``keys``."""
-    pairs = lines.groupBy(*keys, "around").agg(F.count(F.lit(1)).alias("n"))
-    return pairs.groupBy(*keys).agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("surroundings"))
 
+def _templates(inside: DataFrame, documents: int) -> DataFrame:
+    """(line, template) of the lines of which half of the tokens are constant."""
+    kinds = inside.select("leaf", "line", "tokens", "digest").distinct().groupBy("leaf", "line", "tokens").agg(F.count(F.lit(1)).alias("n"))
+    kinds = stored(kinds, "line-kinds")
+    places = kinds.select("leaf", "line", "n", F.posexplode("tokens").alias("at", "token")).where(F.col("at") >= LEAD)
+    places = places.select("line", "n", F.xxhash64("leaf", "at", "token").alias("word"))
+    constants = places.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= documents).select("word")
+    fixed = places.join(constants, "word").groupBy("line").agg(F.bit_xor("word").alias("words"), F.count(F.lit(1)).alias("fixed"))
+    lead = F.size(F.slice("tokens", 1, LEAD))
+    firm = 2 * (lead + F.coalesce("fixed", F.lit(0))) >= F.size("tokens")
+    return kinds.join(fixed, "line", "left").where(firm).select("line", F.xxhash64("leaf", "words").alias("template"))
 
-def drop_recurring_lines(docs: DataFrame, surroundings: int = SURROUNDINGS) -> DataFrame:
+
+def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, and ``lines_dropped``.
 
-    A line recurs when its template stands in at least ``surroundings`` different
-    pairs of neighbouring lines, these are at least a third of its occurrences,
-    half of its tokens are constant, and it has at least ``SHORTEST`` tokens. A document of which no line would be
+    A line recurs when at least ``documents`` different documents, near copies
+    aside, have its template, half of its tokens are constant, and it has at least
+    ``SHORTEST`` tokens. A document of which no line would be
     left is kept as it is. Null and empty texts stay as they are. All rows and
     columns of ``docs`` (doc_id, text and any others but lines_dropped) are kept.
     """
     docs = docs.drop("lines_dropped")
     lines = _lines(docs.select("doc_id", "text").where("text IS NOT NULL"))
-    leaves = _surroundings(lines, "leaf").where(F.col("surroundings") >= surroundings).select("leaf", F.col("lines").alias("leaf_lines"))
-    inside = stored(lines.join(stored(leaves, "line-leaves"), "leaf"), "leaf-lines").withColumn("tokens", _tokens(F.col("line")))
-
-    at_place = inside.select("leaf", "leaf_lines", F.posexplode("tokens").alias("at", "token"))
-    constants = (
-        at_place.groupBy("leaf", "leaf_lines", "at", "token").agg(F.count(F.lit(1)).alias("n"))
-        .where((F.col("n") >= surroundings) & (F.col("n") * RARITY >= F.col("leaf_lines")))
-        .groupBy("leaf").agg(F.collect_set(F.xxhash64("at", "token")).alias("constants"))
-    )
-    constant = lambda t, i: F.array_contains("constants", F.xxhash64(i, t))
-    marked = F.transform("tokens", lambda t, i: F.when(constant(t, i), t))
-    template = lambda t: F.struct(F.xxhash64(t).alias("template"), (2 * F.size(F.filter(t, lambda x: x.isNotNull())) >= F.size(t)).alias("firm"))
-    found = (
-        inside.join(stored(constants, "leaf-constants"), "leaf")
-        .select("doc_id", "digest", "place", "around", "leaf", let(marked, template).alias("x"))
-        .where("x.firm").select("doc_id", "digest", "place", "around", "leaf", "x.template")
-    )
-    found = stored(found, "line-templates")
-    recurring = _surroundings(found, "leaf", "template").where(
-        (F.col("surroundings") >= surroundings) & (3 * F.col("surroundings") >= F.col("lines"))
+    inside = lines.join(stored(_common(lines, "leaf", documents), "line-leaves"), "leaf").withColumn("tokens", _tokens(F.col("tokens")))
+    inside = stored(inside.withColumn("line", F.xxhash64("tokens")), "leaf-lines")
+    found = inside.join(stored(_templates(inside, documents), "line-templates"), "line")
+    found = stored(found.select("doc_id", "digest", "chars", "place", "length", "template"), "template-lines")
+    shared = found.join(stored(_common(found, "template", documents), "common-templates"), "template")
+    own = F.col("chars") - F.sum("length")
+    counting = (
+        shared.select("digest", "chars", "place", "length").distinct()
+        .groupBy("digest", "chars").agg(own.alias("own")).where(F.col("own") >= OWN * F.col("chars")).select("digest")
     )
+    recurring = _common(shared.join(stored(counting, "counting-documents"), "digest"), "template", documents)
     dropped = (
-        found.join(stored(recurring.select("leaf", "template"), "recurring-templates"), ["leaf", "template"])
+        shared.join(stored(recurring, "recurring-templates"), "template")
         .groupBy(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest"))
         .agg(F.collect_set("place").alias("_places"))
     )

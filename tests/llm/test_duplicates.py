@@ -111,3 +111,23 @@ def test_recurring_lines_go_and_copied_documents_stay(spark):
     found = {r["doc_id"]: r for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(found[i]["text"] == f"{own(i)} first\n{own(i)} last" and found[i]["lines_dropped"] == 1 for i in range(30))
     assert all(found[i]["text"] == dict(rows)[i] and not found[i]["lines_dropped"] for i in dict(rows) if i >= 100)
+
+
+def kept_texts(spark, texts: list[str]) -> list[str]:
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in drop_recurring_lines(rows).orderBy("doc_id").collect()]
+
+
+def own_line(i: int) -> str:
+    return f"{chr(97 + i % 26)}{chr(97 + i // 26)} is told in this document and in no other one of them"
+
+
+def test_blocks_go_from_all_documents_and_near_copies_stay(spark):
+    block = "We use cookies on this site for you\nto remember what you chose\nand to count our visitors"
+    texts = [f"{own_line(i)}\n{block}" for i in range(20)] + [f"{own_line(0)}\n{block}"] * 100
+    report = [f"{own_line(100 + k)} as reported" for k in range(12)]
+    copies = ["\n".join([*report[: i % 12], own_line(200 + i), *report[i % 12 + 1 :]]) for i in range(24)]
+    # Very many other lines of the same length and beginning, each with words of its own.
+    letters = lambda n: str(n).translate(str.maketrans("0123456789", "abcdefghij"))
+    crowd = ["\n".join("We use cookies " + " ".join(letters(n) + w for w in "pqrst") for n in range(9000))]
+    assert kept_texts(spark, texts + copies + crowd) == [own_line(i) for i in range(20)] + [own_line(0)] * 100 + copies + crowd

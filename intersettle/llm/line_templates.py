@@ -24,8 +24,6 @@ from intersettle.llm.tables import stored
 
 #: Leading tokens that lead to a leaf.
 LEAD = 3
-#: Fewest tokens of a line that can recur; shorter ones also repeat by chance.
-SHORTEST = 3
 #: Different documents from which on a template recurs.
 DOCUMENTS = 10
 #: Least share of a document's characters outside the lines it has in common with
@@ -40,10 +38,10 @@ def _tokens(words: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, digest, chars, place, length, tokens, leaf): one row for each line of enough tokens."""
+    """(doc_id, digest, chars, place, length, tokens, leaf): one row for each line with tokens."""
     rows = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("place"), F.length(x).alias("length"), words_of(x).alias("tokens")))
     split = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.length("text").alias("chars"), F.explode(rows).alias("x"))
-    split = split.select("doc_id", "digest", "chars", "x.*").where(F.size("tokens") >= SHORTEST)
+    split = split.select("doc_id", "digest", "chars", "x.*").where(F.size("tokens") > 0)
     return split.withColumn("leaf", F.xxhash64(F.size("tokens"), _tokens(F.slice("tokens", 1, LEAD))))
 
 
@@ -69,10 +67,10 @@ def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFra
     """``docs`` with recurring lines taken out of ``text``, and ``lines_dropped``.
 
     A line recurs when at least ``documents`` different documents, near copies
-    aside, have its template, half of its tokens are constant, and it has at least
-    ``SHORTEST`` tokens. A document of which no line would be
-    left is kept as it is. Null and empty texts stay as they are. All rows and
-    columns of ``docs`` (doc_id, text and any others but lines_dropped) are kept.
+    aside, have its template and half of its tokens are constant. A document of
+    which no line would be left is kept as it is. Null and empty texts stay as they
+    are. All rows and columns of ``docs`` (doc_id, text and any others but
+    lines_dropped) are kept.
     """
     docs = docs.drop("lines_dropped")
     lines = _lines(docs.select("doc_id", "text").where("text IS NOT NULL"))

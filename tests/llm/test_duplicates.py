@@ -131,3 +131,7 @@ def test_blocks_go_from_all_documents_and_near_copies_stay(spark):
     letters = lambda n: str(n).translate(str.maketrans("0123456789", "abcdefghij"))
     crowd = ["\n".join("We use cookies " + " ".join(letters(n) + w for w in "pqrst") for n in range(9000))]
     assert kept_texts(spark, texts + copies + crowd) == [own_line(i) for i in range(20)] + [own_line(0)] * 100 + copies + crowd
+
+
+def test_short_lines_recur_too(spark):
+    assert kept_texts(spark, [f"{own_line(i)}\nRead more\nShare" for i in range(12)]) == [own_line(i) for i in range(12)]

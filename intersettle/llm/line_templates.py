@@ -51,14 +51,14 @@ def _common(lines: DataFrame, key: str, documents: int) -> DataFrame:
 
 
 def _templates(inside: DataFrame, documents: int) -> DataFrame:
-    """(line, template) of the lines of which half of the tokens are constant."""
+    """(line, template) of the lines of which half of the tokens are constant words."""
     kinds = inside.select("leaf", "line", "tokens", "digest").distinct().groupBy("leaf", "line", "tokens").agg(F.count(F.lit(1)).alias("n"))
     kinds = stored(kinds, "line-kinds")
-    places = kinds.select("leaf", "line", "n", F.posexplode("tokens").alias("at", "token")).where(F.col("at") >= LEAD)
+    places = kinds.select("leaf", "line", "n", F.posexplode("tokens").alias("at", "token")).where((F.col("at") >= LEAD) & (F.col("token") != _FIELD))
     places = places.select("line", "n", F.xxhash64("leaf", "at", "token").alias("word"))
     constants = places.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= documents).select("word")
     fixed = places.join(constants, "word").groupBy("line").agg(F.bit_xor("word").alias("words"), F.count(F.lit(1)).alias("fixed"))
-    lead = F.size(F.slice("tokens", 1, LEAD))
+    lead = F.size(F.filter(F.slice("tokens", 1, LEAD), lambda t: t != _FIELD))
     firm = 2 * (lead + F.coalesce("fixed", F.lit(0))) >= F.size("tokens")
     return kinds.join(fixed, "line", "left").where(firm).select("line", F.xxhash64("leaf", "words").alias("template"))
 
@@ -67,7 +67,7 @@ def drop_recurring_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFra
     """``docs`` with recurring lines taken out of ``text``, and ``lines_dropped``.
 
     A line recurs when at least ``documents`` different documents, near copies
-    aside, have its template and half of its tokens are constant. A document of
+    aside, have its template and half of its tokens are constant words. A document of
     which no line would be left is kept as it is. Null and empty texts stay as they
     are. All rows and columns of ``docs`` (doc_id, text and any others but
     lines_dropped) are kept.

@@ -135,3 +135,8 @@ def test_blocks_go_from_all_documents_and_near_copies_stay(spark):
 
 def test_short_lines_recur_too(spark):
     assert kept_texts(spark, [f"{own_line(i)}\nRead more\nShare" for i in range(12)]) == [own_line(i) for i in range(12)]
+
+
+def test_rows_of_figures_stay(spark):
+    texts = [f"{own_line(i)}\n{i} {7 * i} {90 - i}\n{i}" for i in range(12)]
+    assert kept_texts(spark, texts) == texts

@@ -51,7 +51,8 @@ _ENDS_P = BLOCKS - {"html", "body", "tr", "thead", "tbody", "tfoot", "caption",
 _WALLS = {"td", "th", "table", "button"}
 
 _NAME = re.compile(r"</?([A-Za-z][^\s/>]*)")
-_HIDDEN = re.compile(r"""(?i)(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(?:"[^"]*|'[^']*|)(?:display\s*:\s*none|visibility\s*:\s*hidden)""")
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s"']\S*)))?""")
+_UNSHOWN = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b")
 _SPAN = re.compile(r"""(?i)colspan\s*=\s*["']?(\d{1,3})""")
 _FIRST = re.compile(r"""(?i)(?:^|\s)start\s*=\s*["']?(-?\d{1,9})""")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -61,6 +62,15 @@ WIDEST = 40
 _MOST_SPANNED = 100
 
 
+def hidden(attributes: str) -> bool:
+    """Whether an element with these attributes is not shown."""
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or (name == "style" and _UNSHOWN.search("".join(values))):
+            return True
+    return False
+
+
 def markup(page: str) -> Iterator[tuple[str, str, str]]:
     """("start" | "end" | "text", tag name or text, attributes) in the order of the page."""
     at, n, lower = 0, len(page), None
@@ -238,7 +248,7 @@ def render(page: str) -> str:
             else:
                 flow.write(text)
         elif kind == "start":
-            if unseen or value in UNSEEN or (attributes and _HIDDEN.search(attributes)):
+            if unseen or value in UNSEEN or (attributes and hidden(attributes)):
                 unseen += 1
                 continue
             if value in BLOCKS:

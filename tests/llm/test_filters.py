@@ -70,6 +70,13 @@ def test_pages_are_laid_out(spark):
     assert not re.search("<", render("<b" + " c" * 1000 + ">"))
 
 
+def test_the_word_hidden_in_a_value_hides_nothing():
+    assert render('<div title="A hidden gem of a town">old town</div>') == "old town"
+    assert render("<div title='style=display:none' data-style='display:none'>shown</div>") == "shown"
+    for unseen in ("class=a HIDDEN", "hidden=''", 'title="a b" style="color: red; Display : none"', "style=visibility:hidden"):
+        assert render(f"a<div {unseen}>no</div>") == "a"
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(2)
     points = draw.normal(size=(600, 8)) + 4 * draw.normal(size=(12, 8))[np.arange(600) % 12]

@@ -153,19 +153,23 @@ def quality_verdicts(docs: DataFrame, limit: float = LIMIT, group_size: int = GR
     found = stored(_ratios(found), "text-statistics")
     sound = found.where("NOT base_failed")
     sizes = sound.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    by_lang = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"))
-    own = F.when(F.col("n") >= group_size, F.to_json(F.struct("lang", "source"))).when(
-        F.col("n_lang") >= group_size, F.to_json(F.struct("lang"))
-    ).otherwise("")
+    by_lang = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"), F.min("n").alias("n_least"))
+    rare_lang = by_lang.agg((F.min("n_lang") < group_size).alias("rare_lang"))
+    by_source = F.when(F.col("n") >= group_size, F.concat(F.lit("source "), F.to_json(F.struct("lang", "source"))))
+    with_lang = F.when(F.col("n_lang") >= group_size, F.concat(F.lit("language "), F.to_json(F.struct("lang"))))
+    # A document shapes every group that it belongs to and that some document is judged by.
+    shapes = F.array_compact(F.array(by_source, F.when(F.col("n_least") < group_size, with_lang), F.when(F.col("rare_lang"), F.lit("all"))))
     names = stored(
-        sizes.join(by_lang.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang"))).select(
-            F.col("lang").alias("_lang"), F.col("source").alias("_source"), own.alias("grp")
+        sizes.join(by_lang.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang"))).crossJoin(rare_lang).select(
+            F.col("lang").alias("_lang"), F.col("source").alias("_source"),
+            F.coalesce(by_source, with_lang, F.lit("all")).alias("grp"), shapes.alias("shapes"),
         ),
         "quality-names",
     )
     named = sound.join(names, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")))
     named = named.drop("_lang", "_source")
-    judged = _distance(named.join(robust_groups(named), "grp"))
+    groups = robust_groups(named.select(F.explode("shapes").alias("grp"), *[f"x{i}" for i in range(len(_RATIOS))]))
+    judged = _distance(named.join(groups, "grp"))
     result = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     passed = judged.select(*result, "distance", (F.col("distance") <= limit).alias("kept"))
     failed = found.where("base_failed").select(*result, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))

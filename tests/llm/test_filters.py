@@ -77,6 +77,16 @@ def test_the_word_hidden_in_a_value_hides_nothing():
         assert render(f"a<div {unseen}>no</div>") == "a"
 
 
+def test_small_sources_are_judged_by_their_language_and_by_all(spark):
+    draw = np.random.default_rng(4)
+    prose = lambda: " ".join("abcdefgh"[: draw.integers(2, 8)] + str(draw.integers(999)) for _ in range(80))
+    junk = " ".join(f"w{i}$$$###" for i in range(80))
+    rows = [(i, prose(), "en", None) for i in range(300)]
+    rows += [(900, junk, "en", "rare"), (901, junk, "en", "rare"), (902, prose(), "en", "rare"), (903, junk, "fr", "web"), (904, prose(), "fr", "web")]
+    found = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert sorted(r["doc_id"] for r in found if not r["kept"]) == [900, 901, 903] and len(found) == 305
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(2)
     points = draw.normal(size=(600, 8)) + 4 * draw.normal(size=(12, 8))[np.arange(600) % 12]

@@ -8,9 +8,10 @@ and by what stands around it.
 
 The trees learn from the same documents. Proposals that a fixed format confirms
 are the positive examples, described without what makes the format certain (the
-plus sign and country code); all others are the negative ones. The score from
-which on a span is accepted is set on examples held back from training, so that
-at least ``PRECISION`` of the accepted ones are right.
+plus sign and country code); all others are the negative ones. The trees are
+fitted on as many of either kind, however rare one is. The score from which on a
+span is accepted is set on a fifth of all proposals, held back from training, so
+that at least ``PRECISION`` of the accepted ones are right.
 
 All of it is built-in expressions and Spark's own tree learner.
 """
@@ -18,7 +19,7 @@ All of it is built-in expressions and Spark's own tree learner.
 from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -176,18 +177,18 @@ def fit_trees(docs: DataFrame, examples: int = EXAMPLES, precision: float = PREC
         docs.select(F.col("doc_id"), F.col("text"), base_spans(F.col("text")).alias("base"))
         .select("doc_id", F.explode(_proposals(F.col("text"), F.col("base"))).alias("p"))
         .select(F.xxhash64("doc_id", "p.start").alias("draw"), F.col("p.known").cast("double").alias("label"), "p.features")
-        .orderBy("draw", "features")
-        .limit(examples)
     )
-    rows = stored(rows, "span-examples").withColumn("vector", array_to_vector("features")).coalesce(2)
+    rows = stored(rows, "span-proposals")
     held_back = F.pmod("draw", F.lit(5)) == 0
     sizes = rows.groupBy("label").agg(F.count_if(~held_back).alias("fit"), F.count_if(held_back).alias("test")).collect()
     if len(sizes) < 2 or min(min(r["fit"], r["test"]) for r in sizes) < 5:
         return None
+    drawn = [rows.where(~held_back & (F.col("label") == x)).orderBy("draw", "features").limit(examples // 2) for x in (0.0, 1.0)]
+    fitting = stored(drawn[0].unionByName(drawn[1]), "span-examples").withColumn("vector", array_to_vector("features")).coalesce(2)
     learner = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=8, maxDepth=3, seed=1, maxMemoryInMB=64)
-    model = learner.fit(rows.where(~held_back))
-    score = F.floor(100 * vector_to_array("probability")[1]).alias("score")
-    bins = model.transform(rows.where(held_back)).select(score, "label").groupBy("score").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n"))
+    model = learner.fit(fitting)
+    score = F.floor(100 * tree_score(model, F.col("features"))).alias("score")
+    bins = rows.where(held_back).select(score, "label").groupBy("score").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n"))
     accepted, right, limit = 0, 0.0, None
     for r in sorted(bins.collect(), key=lambda r: -r["score"]):
         accepted, right = accepted + r["n"], right + r["right"]

@@ -87,6 +87,15 @@ def test_small_sources_are_judged_by_their_language_and_by_all(spark):
     assert sorted(r["doc_id"] for r in found if not r["kept"]) == [900, 901, 903] and len(found) == 305
 
 
+def test_trees_learn_from_rare_examples(spark):
+    # Made-up phone numbers, few among many serial numbers.
+    rows = [(i, f"please phone +1 ({200 + i % 700}) 555-{1000 + i} today") for i in range(60)]
+    rows += [(10_000 + i, f"serial id: {10_000_000 + 7919 * i}/a of the machine") for i in range(3000)]
+    rows += [(5000, "please phone (212) 555-0199 today")]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), examples=200).where("doc_id >= 5000 AND size(spans) > 0")
+    assert [(r["doc_id"], KINDS[r["spans"][0]["kind"]]) for r in found.collect()] == [(5000, "phone")]
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(2)
     points = draw.normal(size=(600, 8)) + 4 * draw.normal(size=(12, 8))[np.arange(600) % 12]

@@ -11,13 +11,14 @@ from intersettle.functions.calls import (
     date_text_part,
     detail_settled_carrier,
 )
-from intersettle.operators.close import PARTY_COLUMNS
+from intersettle.operators.close import MEASURES, PARTY_COLUMNS
 from intersettle.rules import DEFAULT_RULES, SettlementRules
 
 
-def project_calls(calls: DataFrame) -> DataFrame:
+def project_calls(calls: DataFrame, *extra: str) -> DataFrame:
     """Stored calls in the internal call form: integer date parts, the hour,
-    the destination renamed, and the fields the summaries use; repeats kept."""
+    the destination renamed, the fields the summaries use and any ``extra``
+    columns; repeats kept."""
     return calls.select(
         date_int_part("start_date", 2).alias("call_year"),
         date_int_part("start_date", 1).alias("call_month"),
@@ -39,9 +40,39 @@ def project_calls(calls: DataFrame) -> DataFrame:
         "pre_fee",
         "fee",
         "file_id",
+        *extra,
     )
 
 
+#: The key columns of the pre-summed table with their types; measures follow.
+PRESUM_KEYS = {
+    **dict.fromkeys(["call_year", "call_month", "call_day", "call_hour", *PARTY_COLUMNS], "int"),
+    "caller_type": "string",
+    "callee_type": "string",
+    **dict.fromkeys(["service_type", "dir"], "int"),
+    "route_type": "string",
+    **dict.fromkeys(["switch_id", "intrunk_carrier_id", "outtrunk_carrier_id"], "int"),
+    **dict.fromkeys(["route_id", "destination_id"], "bigint"),
+    "settle_month": "int",
+}
+
+
+def presummed_rows(calls: DataFrame, *extra: str) -> DataFrame:
+    """Calls in the internal call form as rows of the pre-summed table, one for
+    each call, with any ``extra`` columns."""
+    renamed = calls.withColumnsRenamed({"direction": "dir", "calls": "counts", "duration": "seconds"})
+    return renamed.select(
+        *[F.col(c).cast(dtype).alias(c) for c, dtype in PRESUM_KEYS.items()],
+        *[F.col(m).cast("bigint").alias(m) for m in MEASURES],
+        *extra,
+    )
+
+
+def presum(calls: DataFrame) -> DataFrame:
+    """Calls in the internal call form summed by hour and traffic keys."""
+    return presummed_rows(calls).groupBy(*PRESUM_KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES])
+
+
 def settlement_carriers(calls: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
     """Per distinct direction and trunk-carrier pair, the carrier settled with
     under the close's rule and under the detail job's rule."""

@@ -439,6 +439,72 @@ def cycle_lookup(settle_months: DataFrame, billing_cycle: DataFrame) -> DataFram
     )
 
 
+def office_rows(grouped_calls: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
+    """Pre-summed rows for each office that reads their route (mainland and Hong
+    Kong rows go to both), with office, cycle and settled carrier."""
+    offices = F.when(
+        F.col("route_id").isin(*rules.close_bureaus),
+        F.array(*[F.lit(b) for b in rules.close_bureaus]),
+    ).otherwise(F.array(F.col("route_id").cast("int")))
+    return (
+        grouped_calls.withColumn("bureau_id", F.explode(offices))
+        .withColumn("billing_cycle_id", F.col("settle_month").cast("bigint"))
+        .withColumn(
+            "trans_co",
+            close_settled_carrier("dir", "intrunk_carrier_id", "outtrunk_carrier_id"),
+        )
+        .withColumnRenamed("dir", "direction")
+    )
+
+
+def late_adjustments(
+    calls: DataFrame,
+    parties: DataFrame,
+    rules: SettlementRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Billable traffic of each office, cycle and carrier now and as it was closed.
+
+    ``calls`` has the keys of the pre-summed table, ``counts`` and ``seconds``,
+    and the same again as ``closed_counts`` and ``closed_seconds`` where the
+    traffic was in time, else null. Classes depend on keys
+    alone, so one grouping by day serves both closes; minutes are rounded up for
+    each day group, in either close from its own seconds. Carriers on which both
+    closes agree are left out.
+    """
+    measures = ["counts", "seconds", "closed_counts", "closed_seconds"]
+    day = (
+        office_rows(calls, rules)
+        .groupBy("bureau_id", "billing_cycle_id", *DAY_KEYS)
+        .agg(*[F.sum(m).alias(m) for m in measures])
+        .withColumns({"minutes": ceil_minutes("seconds"), "closed_minutes": ceil_minutes("closed_seconds")})
+    )
+    billed = classify(day, party_flags(parties, rules), F.col("bureau_id"), rules).where(F.col("_class") == BILL)
+
+    def total(measure: str) -> Column:
+        return F.coalesce(F.sum(measure), F.lit(0)).cast("bigint")
+
+    totals = billed.groupBy("bureau_id", "billing_cycle_id", "trans_co").agg(
+        total("closed_counts").alias("closed_calls"),
+        total("closed_seconds").alias("closed_seconds"),
+        total("closed_minutes").alias("closed_minutes"),
+        total("counts").alias("calls"),
+        total("seconds").alias("seconds"),
+        total("minutes").alias("minutes"),
+    )
+    changed = (
+        (F.col("calls") != F.col("closed_calls"))
+        | (F.col("seconds") != F.col("closed_seconds"))
+        | (F.col("minutes") != F.col("closed_minutes"))
+    )
+    return totals.where(changed).withColumns(
+        {
+            "bureau_id": F.col("bureau_id").cast("int"),
+            "trans_co": F.col("trans_co").cast("int"),
+            "extra_minutes": F.col("minutes") - F.col("closed_minutes"),
+        }
+    )
+
+
 def all_bureaus_day(
     grouped_calls: DataFrame,
     parties: DataFrame,
@@ -452,24 +518,12 @@ def all_bureaus_day(
     classified with the office as a column. Filtering the result on one
     office, cycle and class gives that single close's table.
     """
-    offices = F.when(
-        F.col("route_id").isin(*rules.close_bureaus),
-        F.array(*[F.lit(b) for b in rules.close_bureaus]),
-    ).otherwise(F.array(F.col("route_id").cast("int")))
-    rows = grouped_calls.join(
+    in_cycles = grouped_calls.join(
         valid_cycles(billing_cycle),
         F.col("settle_month") == F.col("_valid_cycle"),
         "left_semi",
     )
-    rows = (
-        rows.withColumn("bureau_id", F.explode(offices))
-        .withColumn("billing_cycle_id", F.col("settle_month").cast("bigint"))
-        .withColumn(
-            "trans_co",
-            close_settled_carrier("dir", "intrunk_carrier_id", "outtrunk_carrier_id"),
-        )
-        .withColumnRenamed("dir", "direction")
-    )
+    rows = office_rows(in_cycles, rules)
     receive_day = F.floor(F.col("billing_cycle_id") / 1000).cast("int")
     day = summarize(rows, ["bureau_id", "billing_cycle_id"] + DAY_KEYS, receive_day)
     cls = classify(day, party_flags(parties, rules), F.col("bureau_id"), rules)

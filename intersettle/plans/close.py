@@ -26,10 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from intersettle.operators import close as ops
+from intersettle.operators.calls import presummed_rows, project_calls
 from intersettle.operators.parties import party_flags
+from intersettle.plans.loads import read_store, run_ingest
 from intersettle.rules import DEFAULT_RULES, SettlementRules
 from intersettle.session import fresh_folder
 from intersettle.sinks.parquet import append, read_slice, replace_slice
+from intersettle.sources.switch_files import read_switch_files
 from intersettle.sources.tables import (
     ACCT_ITEM,
     BILLING_CYCLE,
@@ -379,20 +382,59 @@ def rerun(
     )
 
 
+def write_all_bureaus(
+    grouped_calls: DataFrame, parties: DataFrame, billing_cycle: DataFrame, output: str
+) -> DataFrame:
+    """Write the day traffic of every office and cycle, partitioned by both, and read it back."""
+    result = ops.all_bureaus_day(grouped_calls, parties, billing_cycle)
+    result.hint("rebalance", "bureau_id", "billing_cycle_id").write.mode("errorifexists").partitionBy(
+        "bureau_id", "billing_cycle_id"
+    ).parquet(output)
+    types = {"class": "string", **{c: ops.SUMMARY_TYPES[c] for c in ops.DAY_COLUMNS}}
+    schema = ", ".join(f"{c} {t}" for c, t in [*types.items(), ("bureau_id", "int"), ("billing_cycle_id", "bigint")])
+    return grouped_calls.sparkSession.read.schema(schema).parquet(output).select("bureau_id", "billing_cycle_id", *types)
+
+
 def all_bureaus(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Billable and non-billable day traffic of every office and cycle, written
     partitioned by bureau and cycle, and read back."""
-    gc, sp, bc = _sources(spark, root)
-    output = output or fresh_folder(spark, "close-all")
-    result = ops.all_bureaus_day(gc, sp, bc).hint("rebalance", "bureau_id", "billing_cycle_id")
-    result.write.mode("errorifexists").partitionBy("bureau_id", "billing_cycle_id").parquet(output)
-    stored = spark.read.parquet(output)
-    return stored.select(
-        F.col("bureau_id").cast("int"),
-        F.col("billing_cycle_id").cast("bigint"),
-        "class",
-        *[F.col(c).cast(ops.SUMMARY_TYPES[c]) for c in ops.DAY_COLUMNS],
+    return write_all_bureaus(*_sources(spark, root), output or fresh_folder(spark, "close-all"))
+
+
+def close_switch_files(
+    spark: SparkSession,
+    folder: str,
+    parties: DataFrame,
+    billing_cycle: DataFrame,
+    store: str,
+    quarantine: str,
+    output: str,
+) -> DataFrame:
+    """Close every office and cycle straight from a folder of raw switch files.
+
+    Files that ``store`` lacks are loaded first (``loads.run_ingest``), then all
+    calls of the store are closed into the new folder ``output``. Loading the
+    folder again, in parts or after a stopped run, gives the same close.
+    """
+    run_ingest(spark, read_switch_files(spark, folder), store, quarantine)
+    return write_all_bureaus(presummed_rows(read_store(spark, store)), parties, billing_cycle, output)
+
+
+def adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Billable traffic that reached the call store after its cycle had ended.
+
+    A call is in time when its load date is unknown or not after the end of its
+    cycle. Both closes come from one pass over the calls.
+    """
+    cycles = read_table(spark, root, BILLING_CYCLE)
+    ends = cycles.groupBy(F.col("billing_cycle_id").alias("_cycle")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("cycle_end_date").alias("_end")
     )
+    calls = presummed_rows(project_calls(read_table(spark, root, CALL_DETAIL), "db_time"), "db_time")
+    rows = calls.join(ends.where("_rows = 1"), F.col("settle_month") == F.col("_cycle"))
+    in_time = F.col("db_time").isNull() | (F.col("db_time") <= F.col("_end"))
+    rows = rows.withColumns({f"closed_{m}": F.when(in_time, F.col(m)) for m in ("counts", "seconds")})
+    return ops.late_adjustments(rows, read_table(spark, root, SETTLE_PARTY))
 
 
 def balance(spark: SparkSession, root: str, bureau: int = DEFAULT_BUREAU, cycle: int = DEFAULT_CYCLE) -> DataFrame:

@@ -15,6 +15,7 @@ from intersettle.plans.loads import STORE_COLUMNS
 from intersettle.session import fresh_folder
 from intersettle.sources.tables import CALL_DETAIL, SWITCH_LINES, table_path
 from intersettle.streaming import jobs
+from intersettle.streaming import silences as watch
 
 
 def dedup_calls(
@@ -67,3 +68,13 @@ def ingest_switch_lines(
     lines = jobs.read_stream(spark, table_path(root, SWITCH_LINES))
     jobs.start_ingest(lines, store, quarantine, checkpoint)
     return spark.read.parquet(store).select(*STORE_COLUMNS)
+
+
+def switch_silences(
+    spark: SparkSession, root: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Hours in which a switch is silent, after the whole call store has streamed by."""
+    output = output or fresh_folder(spark, "silences")
+    checkpoint = checkpoint or fresh_folder(spark, "silences-checkpoint")
+    watch.start_silences(jobs.read_stream(spark, table_path(root, CALL_DETAIL)), output, checkpoint)
+    return watch.current_silences(spark, output)

@@ -11,8 +11,9 @@ restarted query neither loses nor repeats input:
   batch is replayed, and the current totals are the latest change per key.
   No watermark is set, so late rows still count.
 
-``run_to_end`` drives a query over everything available now and stops, the
-way a scheduled run processes what has arrived since the last one.
+Every ``start_`` function takes ``every``, a trigger interval with which its query
+keeps running until it is stopped. Without it, the query processes what has
+arrived since the last run and ends, as a scheduled job does.
 """
 
 from __future__ import annotations
@@ -68,13 +69,19 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def run_to_end(writer: DataStreamWriter) -> StreamingQuery:
-    """Start with an available-now trigger, wait until all input is processed."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return query
+def start_all(writers: list[DataStreamWriter], every: str | None = None) -> list[StreamingQuery]:
+    """Start the queries together.
+
+    With a trigger interval such as ``"1 minute"`` they keep running and take in
+    what arrives until they are stopped; without one they process everything
+    there is now, and the call returns when all have ended.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    queries = [w.trigger(**trigger).start() for w in writers]
+    if not every:
+        for query in queries:
+            query.awaitTermination()
+    return queries
 
 
 # Deduplication -------------------------------------------------------------
@@ -85,7 +92,7 @@ def dedup_calls_stream(calls: DataFrame) -> DataFrame:
     return calls.dropDuplicates(CALL_COLUMNS)
 
 
-def start_dedup(calls: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def start_dedup(calls: DataFrame, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     use_disk_state(calls.sparkSession)
     writer = (
         dedup_calls_stream(calls)
@@ -94,7 +101,7 @@ def start_dedup(calls: DataFrame, output: str, checkpoint: str) -> StreamingQuer
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return run_to_end(writer)
+    return start_all([writer], every)[0]
 
 
 # Running totals -------------------------------------------------------------
@@ -114,9 +121,20 @@ def carrier_totals_stream(calls: DataFrame) -> DataFrame:
 
 
 def call_time(calls: DataFrame) -> DataFrame:
-    """Calls with ``call_time``, the parsed ``orig_start_time``; unparseable rows dropped."""
-    ts = F.try_to_timestamp(F.col("orig_start_time"), F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz")
-    return calls.withColumn("call_time", ts).where(F.col("call_time").isNotNull())
+    """Calls with ``call_time``, the local time in ``orig_start_time``
+    (yyyyMMddHHmmss); rows where it is no such time are dropped.
+
+    The time is put together from its parts, so no time zone shifts or loses
+    hours when clocks change.
+    """
+    text = F.col("orig_start_time")
+    starts_and_lengths = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)]
+    parts = [F.substring(text, start, n).try_cast("int") for start, n in starts_and_lengths]
+    time = F.when(
+        text.rlike("^[0-9]{12}[0-5][0-9]\\z"),
+        F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(16,6)")),
+    )
+    return calls.withColumn("call_time", time).where(F.col("call_time").isNotNull())
 
 
 def hourly_traffic_stream(calls: DataFrame) -> DataFrame:
@@ -142,13 +160,15 @@ def changelog_writer(output: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def start_running_totals(aggregated: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def start_running_totals(
+    aggregated: DataFrame, output: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(changelog_writer(output))
     )
-    return run_to_end(writer)
+    return start_all([writer], every)[0]
 
 
 def latest_totals(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
@@ -168,14 +188,16 @@ def start_ingest(
     quarantine: str,
     checkpoint: str,
     write_partitions: int | None = None,
+    every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Two queries over the arriving lines: valid calls appended to the store
-    partitioned by ``settle_month``, invalid lines to the quarantine."""
+    """Two queries over the arriving lines, running side by side: valid calls
+    appended to the store partitioned by ``settle_month``, invalid lines to the
+    quarantine."""
     rows = load_ops.with_settled_carrier(load_ops.parsed_calls(lines)).select(*STORE_COLUMNS)
     if write_partitions:
         # Round-robin, not by month: one month may hold most of a batch.
         rows = rows.repartition(write_partitions)
-    store_query = run_to_end(
+    store_writer = (
         rows.writeStream.format("parquet")
         .option("path", store)
         .option("checkpointLocation", f"{checkpoint}/store")
@@ -183,10 +205,10 @@ def start_ingest(
         .outputMode("append")
     )
     rejects = rejected_lines(lines, RAW_LAYOUT, keep=["file_name"])
-    quarantine_query = run_to_end(
+    quarantine_writer = (
         rejects.writeStream.format("parquet")
         .option("path", quarantine)
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .outputMode("append")
     )
-    return [store_query, quarantine_query]
+    return start_all([store_writer, quarantine_writer], every)

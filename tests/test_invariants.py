@@ -123,7 +123,7 @@ def test_load_checks_read_only_the_loaded_files_of_the_store(spark):
     assert re.search(r"PushedFilters: \[[^\]]*(In|EqualTo)\(file_id,", plan)
 
 
-def test_ingest_looks_up_only_its_own_files_in_the_store(spark):
+def test_ingest_finds_loaded_files_without_reading_stored_calls(spark):
     from intersettle.plans import loads
     from intersettle.session import fresh_folder
     from intersettle.sources.tables import SWITCH_LINES, read_table
@@ -131,10 +131,9 @@ def test_ingest_looks_up_only_its_own_files_in_the_store(spark):
     lines = read_table(spark, scale_dir("sf0.001"), SWITCH_LINES)
     store = fresh_folder(spark, "store")
     loads.run_ingest(spark, lines, store, fresh_folder(spark, "quarantine"))
-    import re
-
-    plan = _plan(loads.pending_lines(spark, lines, store))
-    assert re.search(r"PushedFilters: \[[^\]]*(In|EqualTo)\(file_name,", plan)
+    pending = loads.pending_lines(spark, lines, store)
+    assert pending.count() == 0
+    assert not any("settle_month=" in path for path in pending.inputFiles())
 
 
 def test_term_counts_run_the_text_work_once(spark):

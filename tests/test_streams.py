@@ -18,6 +18,7 @@ REPORTS = {
     "stream_carrier_running_totals": streams.carrier_running_totals,
     "stream_hourly_traffic": streams.hourly_traffic,
     "stream_ingest_switch_lines": streams.ingest_switch_lines,
+    "stream_switch_silences": streams.switch_silences,
 }
 
 
@@ -87,3 +88,50 @@ def test_stream_ingest_restart_stores_each_line_once(spark):
     folder = scale_dir("sf0.01")
     stored = spark.read.parquet(store).select(*streams.STORE_COLUMNS)
     assert_same_rows(stored, duck_views(folder), reference_sql("stream_ingest_switch_lines"))
+
+
+def _calls_at(spark, *times: str):
+    return spark.createDataFrame([(7, t) for t in times], "switch_id int, orig_start_time string")
+
+
+def test_late_calls_correct_silences_of_a_running_watch(spark):
+    from intersettle.streaming.silences import current_silences, start_silences
+
+    landing, output, checkpoint = (fresh_folder(spark, p) for p in ("landing", "silences", "ckpt"))
+
+    def reported() -> list[tuple[str, str]]:
+        rows = current_silences(spark, output).orderBy("silent_from").collect()
+        return [(f"{r['silent_from']:%d %H}", f"{r['silent_until']:%d %H}") for r in rows]
+
+    def stream():
+        schema = "switch_id int, orig_start_time string"
+        return spark.readStream.schema(schema).parquet(landing)
+
+    _calls_at(spark, "20260301000000", "20260302000000", "20260302060000", "20260230000000", "x").write.parquet(landing)
+    query = start_silences(stream(), output, checkpoint, hours=6, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert reported() == [("01 00", "02 00")]
+        # A late call splits the silence while the query runs.
+        _calls_at(spark, "20260301120000").write.mode("append").parquet(landing)
+        query.processAllAvailable()
+        assert reported() == [("01 00", "01 12"), ("01 12", "02 00")]
+    finally:
+        query.stop()
+    # After a restart one half disappears, repeats change nothing, and a new silence is found.
+    late = ["20260301060000", "20260301110000", "20260301120000", "20260303000001"]
+    _calls_at(spark, *late).write.mode("append").parquet(landing)
+    start_silences(stream(), output, checkpoint, hours=6)
+    assert reported() == [("01 12", "02 00"), ("02 06", "03 00")]
+
+
+def test_call_times_do_not_depend_on_the_time_zone(spark):
+    times = ["20260329023000", "20260329033000", "20260329023060", "2026032902300", None]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    # In this zone, 2:30 does not exist on that day.
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        found = [f"{r['call_time']:%H:%M}" for r in jobs.call_time(_calls_at(spark, *times)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(found) == ["02:30", "03:30"]

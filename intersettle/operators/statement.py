@@ -140,9 +140,9 @@ def ledger_lines(
         "acct_date",
     )
     return (
-        a.join(i, "account_item_id")
+        g.join(i, ["_i_gen_id", "_i_bureau"])
         .join(t, "_i_type")
-        .join(g, ["_i_gen_id", "_i_bureau"])
+        .join(a, "account_item_id")
         .withColumn("ref_no", statement_ref(F.col("ref_no")))
     )
 
@@ -231,12 +231,21 @@ def currency_class(currency: Column, rules: SettlementRules = DEFAULT_RULES) ->
     ).otherwise(F.lit("other"))
 
 
-def mirror_lines(lines: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
+#: Lines of one statement and currency class that one task joins.
+LINES_PER_TASK = 1_000_000
+
+
+def mirror_lines(
+    lines: DataFrame, rules: SettlementRules = DEFAULT_RULES, lines_per_task: int = LINES_PER_TASK
+) -> DataFrame:
     """Copies that fill a missing ledger side, per statement and currency class.
 
-    Sides present are aggregated per statement and class (a partial
-    aggregation, safe for very large statements) and joined back, so only
-    lines of one-sided classes are copied: pay flag switched, amount null.
+    Sides present are aggregated per statement and class and joined back, so only
+    lines of one-sided classes are copied: pay flag switched, amount null. The
+    lines of a class with more than ``lines_per_task`` are dealt over as many
+    parts as they fill, each with a copy of the class's row of sides. There is at
+    most one such class for every ``lines_per_task`` lines, so this list is sent
+    to all tasks.
     """
     keyed = lines.withColumn("_class", currency_class(F.col("currency"), rules))
     keys = ["bureau_id", "ref_no", "_class"]
@@ -244,12 +253,20 @@ def mirror_lines(lines: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> Da
         keyed.where(F.col("_class").isNotNull())
         .groupBy(*keys)
         .agg(
-            F.bool_or(F.col("pay_flag") == "C").alias("_has_c"),
-            F.bool_or(F.col("pay_flag") == "D").alias("_has_d"),
+            F.coalesce(F.bool_or(F.col("pay_flag") == "C"), F.lit(False)).alias("_has_c"),
+            F.coalesce(F.bool_or(F.col("pay_flag") == "D"), F.lit(False)).alias("_has_d"),
+            F.ceil(F.count(F.lit(1)) / lines_per_task).cast("int").alias("_parts"),
         )
-        .where(F.coalesce(F.col("_has_c"), F.lit(False)) != F.coalesce(F.col("_has_d"), F.lit(False)))
+        .where(F.col("_has_c") != F.col("_has_d"))
     )
-    one_sided = keyed.join(sides, keys)
+    large = sides.where("_parts > 1").select(*keys, "_parts")
+    # The input partition spreads equal lines; lines are read from a stored table, so a retried task deals alike.
+    dealt = F.xxhash64(*lines.columns, F.spark_partition_id())
+    parted = keyed.join(F.broadcast(large), keys, "left").withColumn(
+        "_part", F.pmod(dealt, F.coalesce("_parts", F.lit(1))).cast("int")
+    )
+    parts = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part")
+    one_sided = parted.drop("_parts").join(sides.select(*keys, "_has_c", "_has_d", parts), [*keys, "_part"])
     copies = one_sided.where(
         ((F.col("pay_flag") == "C") & F.col("_has_c")) | ((F.col("pay_flag") == "D") & F.col("_has_d"))
     ).withColumns(
@@ -327,68 +344,58 @@ def orphans(
 ) -> DataFrame:
     """Ledger amounts that reach no detail line, with the first missing link.
 
-    Each link is a left join to the distinct keys of the next table, so no
-    amount is multiplied; the first missing link names the reason.
+    Items are followed first, each as far as its links go; of several items with
+    one id the one that gets furthest counts. Amounts then meet one row per item
+    id, so no amount is multiplied, and an amount is reported only if none of its
+    items makes a line.
     """
+    links = ["no_item_type", "no_header", "no_party", "no_cycle", "no_account_type"]
     i = items.select(
         F.col("acct_item_id").alias("account_item_id"),
         F.col("gen_id").alias("_gen"),
         F.col("acct_item_type_id").alias("_type"),
         F.col("billing_cycle_id").alias("_cycle"),
         F.col("bureau_id").alias("_bureau"),
-        F.lit(True).alias("_has_item"),
-    ).dropDuplicates(["account_item_id"])
+    )
     t = item_types.select(
         F.col("acct_item_type_id").alias("_type"),
-        F.col("account_type_id").alias("_account_type"),
+        account_type_alias(F.col("account_type_id"), rules).alias("_at"),
         F.lit(True).alias("_has_type"),
-    ).dropDuplicates(["_type"])
+    ).distinct()
     g = headers.select(
         F.col("gen_id").alias("_gen"),
         F.col("bureau_id").alias("_bureau"),
         F.col("cust_id").alias("_cust"),
         F.lit(True).alias("_has_header"),
-    ).dropDuplicates(["_gen", "_bureau"])
-    p = (
-        parties.where(F.col("cust_id").isNotNull())
-        .select(F.col("cust_id").alias("_cust"))
-        .distinct()
-        .withColumn("_has_party", F.lit(True))
-    )
-    c = (
-        cycles.select(F.col("billing_cycle_id").alias("_cycle"))
-        .distinct()
-        .withColumn("_has_cycle", F.lit(True))
-    )
-    at = (
-        account_types.select(F.col("account_type_id").alias("_at"))
-        .distinct()
-        .withColumn("_has_at", F.lit(True))
-    )
+    ).distinct()
+
+    def known(table: DataFrame, column: str, key: str, flag: str) -> DataFrame:
+        rows = table.where(F.col(column).isNotNull()).select(F.col(column).alias(key)).distinct()
+        return rows.withColumn(flag, F.lit(True))
+
     chained = (
-        amounts.select("account_item_id", "amount", "currency")
-        .join(i, "account_item_id", "left")
-        .join(t, "_type", "left")
+        i.join(t, "_type", "left")
         .join(g, ["_gen", "_bureau"], "left")
-        .join(p, "_cust", "left")
-        .join(c, "_cycle", "left")
-        .join(at, account_type_alias(F.col("_account_type"), rules) == F.col("_at"), "left")
+        .join(known(parties, "cust_id", "_cust", "_has_party"), "_cust", "left")
+        .join(known(cycles, "billing_cycle_id", "_cycle", "_has_cycle"), "_cycle", "left")
+        .join(known(account_types, "account_type_id", "_at", "_has_account_type"), "_at", "left")
     )
-
-    def missing(c: str) -> Column:
-        return F.col(c).isNull()
-
-    reason = (
-        F.when(missing("_has_item"), "no_item")
-        .when(missing("_has_type"), "no_item_type")
-        .when(missing("_has_header"), "no_header")
-        .when(missing("_has_party"), "no_party")
-        .when(missing("_has_cycle"), "no_cycle")
-        .when(missing("_has_at"), "no_account_type")
+    reached = F.lit(len(links))
+    flags = ["_has_type", "_has_header", "_has_party", "_has_cycle", "_has_account_type"]
+    for step, flag in reversed(list(enumerate(flags))):
+        reached = F.when(F.col(flag).isNull(), F.lit(step)).otherwise(reached)
+    furthest = chained.groupBy("account_item_id").agg(F.max(reached).alias("_reached"))
+    reason = F.when(F.col("_reached").isNull(), F.lit("no_item")).otherwise(
+        F.get(F.array(*[F.lit(name) for name in links]), F.col("_reached"))
+    )
+    return (
+        amounts.select("account_item_id", "amount", "currency")
+        .join(furthest, "account_item_id", "left")
+        .select(
+            F.col("account_item_id").cast("bigint"),
+            F.col("amount").cast("decimal(18,4)"),
+            "currency",
+            reason.alias("reason"),
+        )
+        .where(F.col("reason").isNotNull())
     )
-    return chained.select(
-        F.col("account_item_id").cast("bigint"),
-        F.col("amount").cast("decimal(18,4)"),
-        "currency",
-        reason.alias("reason"),
-    ).where(F.col("reason").isNotNull())

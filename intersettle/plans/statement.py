@@ -3,15 +3,15 @@
 ``build_statement`` is the entry point for one statement: it clears the
 shared statement work table, fills it with the statement's lines and returns
 ``(1, lines)`` on success or ``(-1, message)`` on failure. Building one
-statement filters the headers first, so only that statement's ledger rows
-are joined; the lines equal those of building every statement at once,
-because mirror lines are decided per statement.
+statement narrows headers, items and amounts in turn, so only that statement's
+part of the ledger is read and joined; the lines equal those of building every
+statement at once, because mirror lines are decided per statement.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,12 @@ from intersettle.sources.tables import (
 log = logging.getLogger(__name__)
 
 
+def _in_range(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``column`` lies between the smallest and the largest ``key``."""
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(column).between(F.lit(low), F.lit(high)))
+
+
 @dataclass
 class Ledger:
     """The seven tables a statement reads."""
@@ -58,15 +64,21 @@ class Ledger:
         )
 
     def for_statement(self, ref_no: str, bureau: int) -> "Ledger":
-        """The same ledger with headers narrowed to one statement."""
+        """The same ledger narrowed to one statement.
+
+        The range of its header ids is passed on to the items and the range of
+        their ids to the amounts: two numbers each, which the Parquet scans use to
+        skip other statements' rows. Ids are given out in order, so the ranges are
+        narrow. The joins then decide exactly.
+        """
         headers = self.headers.where(
             (ops.statement_ref(F.col("ref_no")) == F.lit(ref_no))
             & (F.col("bureau_id") == F.lit(bureau))
         )
-        return Ledger(
-            self.amounts, self.items, self.item_types, headers,
-            self.parties, self.cycles, self.account_types,
-        )
+        items = _in_range(self.items.where(F.col("bureau_id") == F.lit(bureau)), "gen_id", headers, "gen_id")
+        items = materialize(items.join(headers.select("gen_id").distinct(), "gen_id", "left_semi"), "statement-items")
+        amounts = _in_range(self.amounts, "account_item_id", items, "acct_item_id")
+        return replace(self, headers=headers, items=items, amounts=amounts)
 
     def detail(self) -> DataFrame:
         return ops.detail_lines(

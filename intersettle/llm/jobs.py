@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from intersettle.llm import near_duplicates as near
 from intersettle.llm import (
     byte_pairs,
+    collocations,
     html_text,
     language_model,
     line_templates,
     neighbours,
     packing,
+    periodic_runs,
     personal_data,
     quality,
     repeats,
+    web_archives,
 )
+from intersettle.session import fresh_folder
 from intersettle.sources.tables import read_table
 
 
@@ -96,3 +100,49 @@ def documents_without_recurring_lines(spark: SparkSession, tables: str) -> DataF
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth vector."""
     return neighbours.nearest(read_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document: their number, the longest one, and digests of
+    all runs and of the text without repetitions."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.reduce(
+        F.slice("runs", 2, F.greatest(F.size("runs") - 1, F.lit(0))),
+        F.get("runs", F.lit(0)),
+        lambda best, r: F.when(r["length"] > best["length"], r).otherwise(best),
+    )
+    line = lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        digest(F.array_join(F.transform("runs", line), "")).alias("runs_sha256"),
+        digest(F.col("collapsed_text")).alias("collapsed_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words are most bound to each other."""
+    return collocations.collocations(read_table(spark, tables, "documents"))
+
+
+def archived_pages(spark: SparkSession, arc_folder: str) -> DataFrame:
+    """Convert an archive whose HTTP heads carry an ``X-Page-Id`` to WARC, and list its pages.
+
+    The page with the smallest id stays the response of all pages with its payload.
+    """
+    page = lambda head: F.regexp_extract(head, "(?i)\r\nX-Page-Id: *([0-9-]+)", 1).try_cast("long")
+    target = fresh_folder(spark, "warc")
+    web_archives.convert_arc(spark, arc_folder, target, first_by=page(F.col("http_headers")))
+    pages = web_archives.resolved_responses(web_archives.read_warc(spark, target))
+    return pages.select(
+        page(F.col("http_headers")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page(F.col("first.http_headers")).alias("refers_to"),
+    )

@@ -124,3 +124,24 @@ def components(edges: DataFrame) -> DataFrame:
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
         state = now
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+    """``rows`` with the ``value`` that ``table`` has for their ``key``, else null.
+
+    ``table`` has one row for each key and, as ``n``, the number of rows that ask for
+    it. At most a thousand keys are asked for by over a thousandth of all rows: those
+    are sent to all tasks, so no task gets the rows of a frequent key. Rows that need
+    no second look are dealt by ``spread``, a text that differs between rows.
+    """
+    total = table.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    frequent = table.where(F.col("n") * 1000 > total).select(F.col(key), F.col("value").alias("_frequent"))
+    rest = table.where(F.col("n") * 1000 <= total).select(F.col(key).alias("_key"), F.col("value").alias("_rare"))
+    asked = F.when(F.col("_frequent").isNull() & F.col(key).isNotNull(), F.col(key)).otherwise(F.concat(F.lit("-"), spread))
+    return (
+        rows.join(F.broadcast(frequent), key, "left")
+        .withColumn("_key", asked)
+        .join(rest, "_key", "left")
+        .withColumn("value", F.coalesce("_frequent", "_rare"))
+        .drop("_key", "_frequent", "_rare")
+    )

@@ -182,13 +182,13 @@ def warc_records(documents: DataFrame, first_by: Column | None = None) -> DataFr
     )
     groups = docs.where("_equal is not null").groupBy("_equal").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("_order", "record_id")).getField("record_id").alias("value")
-    )
+    ).where("n > 1")
     docs = look_up(docs, stored(groups, "payloads"), "_equal", "record_id")
 
     kind = (
         F.when(F.startswith("url", F.lit("filedesc:")), "warcinfo")
         .when(F.col("_equal").isNull(), "resource")
-        .when(F.col("value") == F.col("record_id"), "response")
+        .when(F.coalesce("value", "record_id") == F.col("record_id"), "response")
         .otherwise("revisit")
     )
     docs = docs.withColumn("record_type", kind)
@@ -217,9 +217,9 @@ def warc_records(documents: DataFrame, first_by: Column | None = None) -> DataFr
 
 
 def convert_arc(spark: SparkSession, arc_folder: str, warc_folder: str, first_by: Column | None = None) -> None:
-    """Write the documents of all ARC files of a folder as WARC files into a new folder."""
+    """Write the documents of all ARC files of a folder as gzip WARC files into a new folder."""
     records = warc_records(read_arc(spark, arc_folder), first_by)
-    records.select(F.col("record").cast("string")).write.option("lineSep", RECORD_END).text(warc_folder)
+    records.select(F.col("record").cast("string")).write.text(warc_folder, compression="gzip", lineSep=RECORD_END)
 
 
 def resolved_responses(records: DataFrame) -> DataFrame:

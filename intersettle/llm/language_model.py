@@ -32,8 +32,8 @@ from intersettle.llm.words import mix, slices, split_words
 
 #: Weight of a word's overall frequency against the counts after its context.
 PULL = 300.0
-#: Bytes of text whose words make one part of the model, about four million words.
-PART_BYTES = 24 << 20
+#: Bytes of text whose words make one part of the model, about a million words.
+PART_BYTES = 6 << 20
 
 _END = np.uint64(0x5EED0FD0C5E7D000)
 _BLOCK = 4096
@@ -253,8 +253,8 @@ def score_documents(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
     counts = stored(word_counts(docs), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    # Words that would fill a part by themselves: fewer than there are parts.
-    rows = counts.where(F.col("n") > total / parts).collect() if parts > 1 else []
+    # Words that would fill an eighth of a part by themselves: at most eight for each part.
+    rows = counts.where(F.col("n") * 8 > total / parts).collect() if parts > 1 else []
     words, n = np.array([r["word"] for r in rows], np.int64).view(np.uint64), np.array([r["n"] for r in rows], np.int64)
     order = np.argsort(words)
     frequent = docs.sparkSession.sparkContext.broadcast((words[order], n[order]))

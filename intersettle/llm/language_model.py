@@ -8,7 +8,7 @@ with counts from the training documents, N tokens and V distinct ones. The model
 is a trie that starts with the predicted word and goes on to the word before it.
 It is divided by predicted word, so no task holds all of it: every occurrence of
 a word travels to the part that knows the word, is looked up there, and the
-logarithms are added up by document. Since each token of a text is also the
+logarithms are added up by document, in one packed reply for each block of documents. Since each token of a text is also the
 context of one other, n(v) can be subtracted where the word v itself is looked up.
 
 A part stores its levels as Elias-Fano sequences, with a two-byte quantised
@@ -32,8 +32,8 @@ from intersettle.llm.words import mix, slices, split_words
 
 #: Weight of a word's overall frequency against the counts after its context.
 PULL = 300.0
-#: Bytes of text whose words make one part of the model, about a million words.
-PART_BYTES = 6 << 20
+#: Bytes of text whose words make one part of the model, about two million words.
+PART_BYTES = 10 << 20
 
 _END = np.uint64(0x5EED0FD0C5E7D000)
 _BLOCK = 4096
@@ -188,12 +188,12 @@ def _send(docs: DataFrame, parts: int, frequent) -> DataFrame:
                     ids[documents], held[documents],
                 )
             )
-            rows.append((p, len(words), len(at), len(documents), len(blob), pack(blob)))
-        names = ["part", "words", "tokens", "documents", "size", "packed"]
-        kinds = [pa.int32()] * 4 + [pa.int64(), pa.binary()]
+            rows.append((p, int(ids[0]), len(words), len(at), len(documents), len(blob), pack(blob)))
+        names = ["part", "block", "words", "tokens", "documents", "size", "packed"]
+        kinds = [pa.int32(), pa.int64()] + [pa.int32()] * 3 + [pa.int64(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-    return docs.mapInArrow(run, "part int, words int, tokens int, documents int, size long, packed binary")
+    return docs.mapInArrow(run, "part int, block long, words int, tokens int, documents int, size long, packed binary")
 
 
 def _received(row: dict) -> tuple[np.ndarray, ...]:
@@ -213,6 +213,43 @@ def _received(row: dict) -> tuple[np.ndarray, ...]:
     return np.repeat(words, runs), context, ids[local], held[local]
 
 
+#: What a part says about a document, one array each.
+_SUMS = {"held_out": bool, "n_tokens": np.uint32, "n_known": np.uint32, "base_score": np.float64, "score": np.float32}
+
+
+def _replies(block: np.ndarray, docs: np.ndarray, sums: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    """The sums of a part, packed in one row for each block of documents that asked."""
+    order = np.lexsort((docs, block))
+    edges = np.flatnonzero(np.r_[True, np.diff(block[order]) != 0, True]) if len(order) else np.zeros(1, int)
+    rows = []
+    for lo, hi in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        at = order[lo:hi]
+        # Ids are sent as steps, which pack better.
+        blob = np.diff(docs[at], prepend=0).tobytes()
+        blob += b"".join(x[at].astype(kind).tobytes() for x, kind in zip(sums, _SUMS.values(), strict=True))
+        rows.append((int(block[at[0]]), len(at), len(blob), pack(blob)))
+    columns = zip(*rows, strict=True) if rows else [[]] * 4
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["block", "documents", "size", "packed"])
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of a block from the replies of all parts."""
+    for batch in whole_groups(batches, ["block"]):
+        for lo, hi in group_bounds(batch, ["block"]):
+            found: list[list[np.ndarray]] = [[] for _ in range(1 + len(_SUMS))]
+            for row in batch.slice(lo, hi - lo).to_pylist():
+                data, at = unpack(row["size"], row["packed"]), 0
+                for i, kind in enumerate([np.int64, *_SUMS.values()]):
+                    values = np.frombuffer(data, kind, row["documents"], at)
+                    at += values.nbytes
+                    found[i].append(np.cumsum(values) if i == 0 else values)
+            docs, place = np.unique(np.concatenate(found[0]), return_inverse=True)
+            sums = [np.bincount(place, np.concatenate(f), len(docs)) for f in found[1:]]
+            columns = [docs, sums[0] > 0, sums[1].astype(np.int64), sums[2].astype(np.int64), sums[3], sums[4]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", *_SUMS])
+
+
 def score_part(
     words: np.ndarray, context: np.ndarray, doc: np.ndarray, held: np.ndarray, total: int, distinct: int,
     frequent: tuple[np.ndarray, np.ndarray],
@@ -262,16 +299,22 @@ def score_documents(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, ["part"]):
             for lo, hi in group_bounds(batch, ["part"]):
-                tokens = [_received(row) for row in batch.slice(lo, hi - lo).to_pylist()]
-                columns = (np.concatenate(c) for c in zip(*tokens, strict=True))
-                found = score_part(*columns, total, distinct, frequent.value)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], [f.split()[0] for f in sums.split(", ")])
+                rows = batch.slice(lo, hi - lo).to_pylist()
+                tokens = [_received(row) for row in rows]
+                asked = np.repeat([row["block"] for row in rows], [len(t[0]) for t in tokens])
+                words, context, doc, held = (np.concatenate(c) for c in zip(*tokens, strict=True))
+                del tokens, rows
+                first = np.unique(doc, return_index=True)[1]
+                found, *sums = score_part(words, context, doc, held, total, distinct, frequent.value)
+                yield _replies(asked[first], found, tuple(sums))
 
-    sums = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     dealt = _send(docs, parts, frequent).repartition(parts, "part").sortWithinPartitions("part")
+    replies = dealt.mapInArrow(run, "block long, documents int, size long, packed binary")
+    sums = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     add = lambda c: F.sum(c).alias(c)
     return (
-        dealt.mapInArrow(run, sums).groupBy("doc_id", "held_out")
+        replies.repartition("block").sortWithinPartitions("block").mapInArrow(_added_up, sums)
+        .groupBy("doc_id", "held_out")
         .agg(add("n_tokens"), add("n_known"), add("base_score"), add("score"))
         .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
     )

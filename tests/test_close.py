@@ -102,3 +102,37 @@ def test_statements_without_traffic_match_single_closes(spark, sf):
     got = collections.Counter(tuple(r) for r in plans.statements_without_traffic(spark, folder).collect())
     assert want
     assert got == want
+
+
+def test_every_cycle_of_the_traffic_is_looked_up(spark):
+    """A cycle counts as usable only when it is entered exactly once."""
+    frame = spark.createDataFrame
+    months = frame([(202601000,), (202601000,), (202602000,), (202603000,)], "settle_month int")
+    cycles = frame(
+        [(202601000, 20260101, 20260131), (202602000, 20260201, 20260228), (202602000, 20260201, 20260227), (202605000, 1, 2)],
+        "billing_cycle_id long, cycle_begin_date int, cycle_end_date int",
+    )
+    assert sorted(tuple(r) for r in ops.cycle_lookup(months, cycles).collect()) == [
+        (202601000, 1, True, 20260101, 20260131),
+        (202602000, 2, False, None, None),
+        (202603000, 0, False, None, None),
+    ]
+    folder = scale_dir("odd")
+    sql = """
+        WITH months AS (SELECT settle_month FROM grouped_calls UNION SELECT settle_month FROM call_detail)
+        SELECT settle_month, count(billing_cycle_id), count(billing_cycle_id) = 1,
+               CASE WHEN count(billing_cycle_id) = 1 THEN min(cycle_begin_date) END,
+               CASE WHEN count(billing_cycle_id) = 1 THEN min(cycle_end_date) END
+        FROM months LEFT JOIN billing_cycle ON settle_month = billing_cycle_id GROUP BY 1
+    """
+    assert_same_rows(plans.cycle_check(spark, folder), duck_views(folder), sql)
+
+
+def test_rerun_report_equals_one_clean_run(spark):
+    folder = scale_dir("odd")
+    clean = {r["output"]: (r["row_count"], r["seconds"]) for r in plans.monthly_close(spark, folder).collect()}
+    assert clean.pop("run_log") == (1, None) and clean["day_bill"][0] > 0
+    for interrupted, finished in ((True, 1), (False, 2)):
+        rows = plans.rerun(spark, folder, interrupt_first=interrupted).collect()
+        assert {r["output"]: (r["row_count"], r["seconds"]) for r in rows} == clean
+        assert {r["log_rows"] for r in rows} == {finished}

@@ -116,11 +116,15 @@ def test_cycle_filter_reaches_the_scan(spark):
 def test_load_checks_read_only_the_loaded_files_of_the_store(spark):
     from intersettle.plans import loads
 
-    import re
+    for job in (loads.file_load_status, loads.reconcile_agreeing_groups):
+        plan = _plan(job(spark, scale_dir("sf0.001")))
+        assert "GreaterThanOrEqual(file_id," in plan and "LessThanOrEqual(file_id," in plan
 
-    plan = _plan(loads.file_load_status(spark, scale_dir("sf0.001")))
-    # One file gives an equality, several an IN list.
-    assert re.search(r"PushedFilters: \[[^\]]*(In|EqualTo)\(file_id,", plan)
+
+def test_load_checks_parse_the_lines_once(spark):
+    from intersettle.plans import loads
+
+    assert "switch_lines" not in _plan(loads.reconcile_agreeing_groups(spark, scale_dir("sf0.001")))
 
 
 def test_ingest_finds_loaded_files_without_reading_stored_calls(spark):

@@ -44,3 +44,13 @@ def test_detail_job_groups_once_and_matches_direct_summaries(spark, sf):
     for name, df in direct.items():
         assert from_groups[name].columns == df.columns
         assert rows_of_spark(from_groups[name]) == rows_of_spark(df), name
+
+
+def test_detail_job_reports_what_its_tables_hold(spark):
+    folder = scale_dir("odd")
+    con = duck_views(folder)
+    want = {}
+    for name in ("day_bill", "day_nobill", "hour_bill", "hour_nobill"):
+        want[name] = con.sql(f"SELECT count(*), sum(seconds) FROM ({reference_sql('detail_' + name)})").fetchall()[0]
+    got = {r["output"]: (r["row_count"], r["seconds"]) for r in detail.detail_summaries(spark, folder).collect()}
+    assert got == want

@@ -67,6 +67,21 @@ def call_date_number(start_date) -> Column:
     )
 
 
+def local_time(text) -> Column:
+    """The local time in a yyyyMMddHHmmss text, null when it is no such time.
+
+    It is put together from its parts, so no time zone shifts or loses hours
+    when clocks change.
+    """
+    text = _col(text)
+    starts_and_lengths = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)]
+    parts = [F.substring(text, start, n).try_cast("int") for start, n in starts_and_lengths]
+    return F.when(
+        text.rlike("^[0-9]{12}[0-5][0-9]\\z"),
+        F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(16,6)")),
+    )
+
+
 def receive_month_text(settle_month) -> Column:
     """The first six characters of the cycle id: its ``yyyyMM`` as text."""
     return F.substring(_col(settle_month).cast("string"), 1, 6)

@@ -128,6 +128,19 @@ def row_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def distinct_calls(calls: DataFrame, *needed: Column | str) -> DataFrame:
+    """The ``needed`` columns of every distinct row, nulls being equal.
+
+    Rows are told apart by a 128-bit digest of all columns, so only the digest
+    and the needed columns are shuffled. The digest includes which columns are
+    null, as hashes pass over nulls.
+    """
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in calls.columns])
+    digests = [F.xxhash64(F.lit(i), nulls, *calls.columns).alias(f"_digest_{i}") for i in range(2)]
+    rows = calls.select(*needed, *digests).dropDuplicates(["_digest_0", "_digest_1"])
+    return rows.drop("_digest_0", "_digest_1")
+
+
 def duplicate_files(calls: DataFrame) -> DataFrame:
     """Files holding the same call more than once."""
     per_file = row_copies(calls).groupBy("file_id").agg(

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from intersettle.functions.calls import local_time
 from intersettle.operators import loads as load_ops
 from intersettle.plans.loads import STORE_COLUMNS
 from intersettle.session import is_file
@@ -121,20 +122,8 @@ def carrier_totals_stream(calls: DataFrame) -> DataFrame:
 
 
 def call_time(calls: DataFrame) -> DataFrame:
-    """Calls with ``call_time``, the local time in ``orig_start_time``
-    (yyyyMMddHHmmss); rows where it is no such time are dropped.
-
-    The time is put together from its parts, so no time zone shifts or loses
-    hours when clocks change.
-    """
-    text = F.col("orig_start_time")
-    starts_and_lengths = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)]
-    parts = [F.substring(text, start, n).try_cast("int") for start, n in starts_and_lengths]
-    time = F.when(
-        text.rlike("^[0-9]{12}[0-5][0-9]\\z"),
-        F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(16,6)")),
-    )
-    return calls.withColumn("call_time", time).where(F.col("call_time").isNotNull())
+    """Calls with ``call_time``, the local time in ``orig_start_time``; rows without one dropped."""
+    return calls.withColumn("call_time", local_time("orig_start_time")).where(F.col("call_time").isNotNull())
 
 
 def hourly_traffic_stream(calls: DataFrame) -> DataFrame:

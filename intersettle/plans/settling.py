@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intersettle.operators import close as close_ops
-from intersettle.operators import spikes, trunks
-from intersettle.plans.analysis import peer_disputes
+from intersettle.operators import peers, spikes, trunks
+from intersettle.operators.statement import ledger_lines
+from intersettle.plans.analysis import peer_account_clean, peer_disputes
 from intersettle.plans.close import adjustments
 from intersettle.session import fresh_folder
 from intersettle.sinks.parquet import materialize
 from intersettle.sources.tables import (
     ACCT_ITEM,
+    ACCT_ITEM_TYPE,
     BILLING_CYCLE,
     CALL_DETAIL,
     GEN_ITEM,
     GROUPED_CALLS,
+    ITEM_AMOUNT,
     SETTLE_PARTY,
     read_table,
 )
@@ -109,3 +112,16 @@ def trunk_peak_load(spark: SparkSession, root: str) -> DataFrame:
 def traffic_spikes(spark: SparkSession, root: str) -> DataFrame:
     """Days on which a carrier's traffic to a country is far above its usual level."""
     return spikes.traffic_spikes(materialize(spikes.daily_seconds(read_table(spark, root, CALL_DETAIL)), "daily-seconds"))
+
+
+def peer_amount_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Amounts that partners declare against the ledger, in every currency."""
+    table = lambda name: read_table(spark, root, name)
+    lines = ledger_lines(table(ITEM_AMOUNT), table(ACCT_ITEM), table(ACCT_ITEM_TYPE), table(GEN_ITEM))
+    ledger = lines.select(
+        F.col("cust_id").alias("carrier"),
+        F.col("_i_cycle").alias("billing_cycle_id"),
+        F.col("_i_bureau").alias("bureau_id"),
+        *["currency", "amount", "pay_flag"],
+    )
+    return peers.compare_amounts(peer_account_clean(spark, root), ledger)

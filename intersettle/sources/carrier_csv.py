@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from intersettle.functions.calls import local_time
+from intersettle.sources.switch_files import strip_carriage_return
+
 # Columns of the carrier master file in order, with their types.
 CARRIER_COLUMNS: list[tuple[str, T.DataType]] = [
     ("carrier_id", T.IntegerType()),
@@ -101,3 +104,45 @@ def parse_carriers(lines: DataFrame) -> DataFrame:
         F.from_csv("line", ddl(text), options).alias("as_text"),
     )
     return parsed.select("typed.*", "as_text")
+
+
+#: Types of the checked columns; times are local.
+MASTER_TYPES = {
+    name: "timestamp_ntz" if isinstance(dtype, T.TimestampType) else dtype.simpleString() for name, dtype in CARRIER_COLUMNS
+}
+REQUIRED = ["carrier_id", "carrier_ename", "country", "is_direct", "update_time"]
+# A field stands wholly in double quotes, with doubled ones inside, or has none.
+_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+
+
+def checked_carriers(lines: DataFrame) -> DataFrame:
+    """Each carrier line with its typed columns, the ``line`` and why it is invalid.
+
+    ``reason`` is ``fields`` for a wrong number of fields or stray quotes,
+    ``missing`` for an empty required field, ``bad_value`` for a number out of
+    range or a time that does not exist, else null. Empty fields are null.
+    """
+    line = F.coalesce(strip_carriage_return(F.col("line")), F.lit(""))
+    whole = f"^{_FIELD}(?:,{_FIELD}){{{len(CARRIER_COLUMNS) - 1}}}\\z"
+    split = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(f",({_FIELD})"), 1)
+    bare = F.transform(
+        split, lambda f: F.when(f.startswith('"'), F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    )
+    fields = lines.select(line.alias("line")).withColumn("_ok", F.col("line").rlike(whole))
+    fields = fields.withColumn("_fields", F.when(F.col("_ok"), F.transform(bare, lambda f: F.nullif(f, F.lit("")))))
+
+    typed, missing, bad = {}, F.lit(False), F.lit(False)
+    for i, (name, dtype) in enumerate(MASTER_TYPES.items()):
+        raw = F.get("_fields", F.lit(i))
+        if dtype == "int":
+            value = F.when(raw.rlike("^-?[0-9]+\\z"), raw.try_cast("int"))
+        elif dtype == "timestamp_ntz":
+            digits = F.regexp_replace(raw, "[- :]", "")
+            value = F.when(raw.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"), local_time(digits))
+        else:
+            value = raw
+        typed[name] = value
+        missing = missing | raw.isNull() if name in REQUIRED else missing
+        bad = bad | (raw.isNotNull() & value.isNull()) if dtype != "string" else bad
+    reason = F.when(~F.col("_ok"), "fields").when(missing, "missing").when(bad, "bad_value")
+    return fields.select(*[value.alias(name) for name, value in typed.items()], "line", reason.alias("reason"))

@@ -11,7 +11,11 @@ from intersettle.operators.trunks import peak_load
 from intersettle.plans import analysis, close, reference_sql, settling
 from tests.conftest import assert_same_rows, duck_views, scale_dir
 
-REPORTS = {"trunk_peak_load": settling.trunk_peak_load, "traffic_spikes": settling.traffic_spikes}
+REPORTS = {
+    "trunk_peak_load": settling.trunk_peak_load,
+    "traffic_spikes": settling.traffic_spikes,
+    "peer_amount_compare": settling.peer_amount_compare,
+}
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])

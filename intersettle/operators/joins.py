@@ -3,10 +3,8 @@
 Joins to plain dimension scans carry no hint: Spark's join selection checks
 their size against the broadcast threshold from file statistics, and
 adaptive execution checks again with runtime sizes, falling back to a
-shuffled join for a side that has grown. An explicit ``broadcast`` is used
-only where the optimizer's estimate is far too high for a side whose size is
-bounded by something cheaper to check (``broadcast_bounded_by``). One-row
-results are attached as scalar subqueries (``attach_row``), not joined.
+shuffled join for a side that has grown. One-row results are attached as
+scalar subqueries (``attach_row``), not joined.
 """
 
 from __future__ import annotations
@@ -15,21 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_bounded_by(df: DataFrame, bound: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when ``bound``, a table whose row count bounds that
-    of ``df``, holds at most ``max_rows`` rows; else ``df`` unchanged."""
-    return F.broadcast(df) if row_count_at_most(bound, max_rows) else df
-
-
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row result (a global aggregate) to every row.
 

@@ -4,12 +4,11 @@ A carrier's profile is the share of its calls in each hour of the day and
 the share that is SMS, built by one aggregation over the calls with a
 conditional count per hour. Profiles, one row per carrier, are clustered
 with MLlib's k-means (the profiles are small and read once per k-means
-round, so callers checkpoint them first), fitted on carriers with at least ``min_calls`` calls
-(thinner profiles are noise) and applied to all. A carrier whose distance to
-its cluster centre is more than ``outlier_sigma`` standard deviations above
-the mean distance of its cluster's fitted carriers is marked unusual; for a
-carrier below ``min_calls`` the flag is null, as there is too little traffic
-to judge.
+round, so callers checkpoint them first). Carriers weigh by their calls, so thin
+profiles, which are mostly noise, hardly move the centres. A carrier is marked
+unusual when its distance to the cluster centre, less what chance alone gives a
+profile of so few calls, is more than ``outlier_sigma`` standard deviations above
+the mean distance in its cluster.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from intersettle.rules import DEFAULT_RULES, SettlementRules
 
 HOURS = list(range(24))
+STARTS = 4
 
 
 def carrier_profiles(calls: DataFrame, rules: SettlementRules = DEFAULT_RULES) -> DataFrame:
@@ -48,15 +48,14 @@ def cluster_carriers(
     k: int = 4,
     seed: int = 7,
     outlier_sigma: float = 2.0,
-    min_calls: int = 30,
 ) -> DataFrame:
     """Cluster id, distance to the cluster centre and an unusual flag per carrier."""
     features = [f"h{h:02d}" for h in HOURS] + ["sms_share"]
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(profiles)
-    enough = F.col("calls") >= min_calls
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(
-        assembled.where(enough)
-    )
+    kmeans = KMeans(k=k, featuresCol="features", predictionCol="cluster", weightCol="calls")
+    # The result depends on the first centres, so the best of several starts is taken.
+    models = [kmeans.setSeed(seed + start).fit(assembled) for start in range(STARTS)]
+    model = min(models, key=lambda m: m.summary.trainingCost)
     spark = profiles.sparkSession
     centres = spark.createDataFrame(
         [(i, [float(v) for v in c]) for i, c in enumerate(model.clusterCenters())],
@@ -72,18 +71,17 @@ def cluster_carriers(
     scored = with_centre.withColumn("distance", distance)
     # Distance statistics per cluster as a grouped (partially aggregated)
     # result of at most k rows, joined back by broadcast.
-    fitted_distance = F.when(enough, F.col("distance"))
-    limits = scored.groupBy("cluster").agg(
-        (
-            F.avg(fitted_distance)
-            + F.lit(outlier_sigma) * F.coalesce(F.stddev_pop(fitted_distance), F.lit(0.0))
-        ).alias("_limit")
-    )
+    calls = F.sum("calls")
+    mean, mean_square = (F.sum(F.col("calls") * F.pow("distance", F.lit(n))) / calls for n in (1, 2))
+    deviation = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0.0)))
+    limits = scored.groupBy("cluster").agg((mean + F.lit(outlier_sigma) * deviation).alias("_limit"))
+    # Shares counted over n calls lie about 1 / sqrt(n) from the true ones.
+    chance = 1 / F.sqrt("calls")
     limit = F.col("_limit")
     return scored.join(F.broadcast(limits), "cluster").select(
         F.col("trans_co").cast("int"),
         F.col("cluster").cast("int"),
         F.col("calls").cast("bigint"),
         F.col("distance").cast("double"),
-        F.when(enough, F.coalesce(F.col("distance") > limit, F.lit(False))).alias("unusual"),
+        (F.col("distance") - chance > limit).alias("unusual"),
     )

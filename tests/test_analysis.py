@@ -193,11 +193,13 @@ def test_clusters_separate_day_and_night_carriers(spark):
     for carrier in range(1, 11):
         hours = range(9, 17) if carrier <= 5 else range(0, 6)
         rows += [(carrier, h, 1) for h in hours for _ in range(5)]
-    rows += [(11, h, 74) for h in range(24) for _ in range(3)]
+    rows += [(11, h, 74) for h in range(24) for _ in range(3)] + [(12, 10, 1)]
     calls = spark.createDataFrame(rows, "trans_co int, start_hh int, service_type int")
-    result = {r.trans_co: r for r in cluster_carriers(carrier_profiles(calls), k=3, min_calls=10).collect()}
-    assert len(result) == 11
+    result = {r.trans_co: r for r in cluster_carriers(carrier_profiles(calls), k=3).collect()}
+    assert len(result) == 12
     day = {result[c].cluster for c in range(1, 6)}
     night = {result[c].cluster for c in range(6, 11)}
     assert len(day) == 1 and len(night) == 1 and day != night
     assert all(r.distance >= 0 for r in result.values())
+    # One call says too little to be unusual.
+    assert result[12].cluster in day and result[12].unusual is False

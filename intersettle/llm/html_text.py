@@ -33,6 +33,8 @@ BLOCKS = APART | set(
 
 #: A start tag that ends open elements: which ones, and the elements at which it stops looking.
 _CELLS = {"td", "th"}
+#: What a head may hold; anything else ends it.
+_HEAD = set("head base basefont bgsound link meta title noscript noframes style script template".split())
 _IMPLIED = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
     "dt": ({"dt", "dd"}, {"dl"}),
@@ -44,7 +46,6 @@ _IMPLIED = {
     "thead": ({"thead", "tbody", "tfoot", "tr"} | _CELLS, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr"} | _CELLS, {"table"}),
     "option": ({"option"}, {"select", "datalist"}),
-    "body": ({"head"}, {"html"}),
 }
 _ENDS_P = BLOCKS - {"html", "body", "tr", "thead", "tbody", "tfoot", "caption", "legend", "summary"}
 #: An end tag reaches no further than these, unless it is their own.
@@ -54,11 +55,12 @@ _NAME = re.compile(r"</?([A-Za-z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s"']\S*)))?""")
 _UNSHOWN = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b")
 _SPAN = re.compile(r"""(?i)colspan\s*=\s*["']?(\d{1,3})""")
+_ROWS = re.compile(r"""(?i)rowspan\s*=\s*["']?(\d{1,5})""")
 _FIRST = re.compile(r"""(?i)(?:^|\s)start\s*=\s*["']?(-?\d{1,9})""")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
-#: Widest column that is filled up with spaces, and most columns that a cell may span.
-WIDEST = 40
+#: Most spaces that a column is filled up with, and most columns that a cell may span.
+WIDEST = 200
 _MOST_SPANNED = 100
 
 
@@ -131,6 +133,10 @@ def nested(page: str) -> Iterator[tuple[str, str, str]]:
         return "end", tag, ""
 
     for kind, value, attributes in markup(page):
+        if opened["head"] and not opened["template"]:
+            other = value not in _HEAD if kind == "start" else kind == "text" and stack[-1] == "head" and value.strip(" \t\n\r\f")
+            while other and opened["head"]:
+                yield pop()
         if kind == "text":
             yield kind, value, ""
         elif kind == "start":
@@ -201,24 +207,56 @@ class Flow:
         return self.lines
 
 
-def table_lines(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """Rows of (lines, columns spanned) with the columns in line."""
-    widths: Counter[int] = Counter()
-    for row in rows:
-        column = 0
-        for lines, span in row:
-            if span == 1:
-                widths[column] = max(widths[column], *map(len, lines), 0) if lines else widths[column]
+#: Lines of a cell, and how many columns and rows it takes.
+Cell = tuple[list[str], int, int]
+
+
+def _placed(rows: list[list[Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """Rows of (first column, columns, lines); cells from above keep their columns."""
+    held: dict[int, tuple[int, int]] = {}  # by first column: columns, and the row at which they are free again
+    out = []
+    for number, row in enumerate(rows):
+        held = {c: h for c, h in held.items() if h[1] > number}
+        cells, column = [], 0
+        for lines, span, depth in row:
+            while column in held:
+                column += held[column][0]
+            cells.append((column, span, lines))
+            if depth != 1:
+                held[column] = (span, number + depth if depth else len(rows))
             column += span
+        out.append(cells)
+    return out
+
+
+def table_lines(rows: list[list[Cell]]) -> list[str]:
+    """The lines of a table with its columns in line.
+
+    A cell that is wider than its column's room keeps its text in one line; the
+    cells to its right then follow below it, in their own columns.
+    """
+    placed = _placed(rows)
+    widths: Counter[int] = Counter()
+    for wide in (False, True):
+        for column, span, lines in (cell for row in placed for cell in row if (cell[1] > 1) == wide):
+            room = sum(widths[c] for c in range(column, column + span)) + 2 * (span - 1)
+            last = column + span - 1
+            widths[last] = min(widths[last] + max(max(map(len, lines), default=0) - room, 0), WIDEST)
+    starts = [0]
+    for column in range(max(widths, default=0)):
+        starts.append(starts[-1] + widths[column] + 2)
     out = []
-    for row in rows:
-        for parts in zip_longest(*(lines for lines, _ in row), fillvalue=""):
-            line, column = [], 0
-            for part, (_, span) in zip(parts, row, strict=True):
-                room = sum(min(widths[c], WIDEST) for c in range(column, column + span)) + 2 * (span - 1)
-                line.append(part.ljust(room))
-                column += span
-            out.append("  ".join(line).rstrip(" "))
+    for row in placed:
+        for parts in zip_longest(*(lines for _, _, lines in row), fillvalue=""):
+            line = ""
+            for part, (column, _, _) in zip(parts, row, strict=True):
+                if not part:
+                    continue
+                if line and len(line) + 2 > starts[column]:
+                    out.append(line)
+                    line = ""
+                line = line.ljust(starts[column]) + part
+            out.append(line.rstrip(" "))
     return [line for line in out if line]
 
 
@@ -228,8 +266,8 @@ def render(page: str) -> str:
     unseen = 0  # open elements since the outermost hidden one
     pre = 0
     lists: list[list] = []  # kind and next number of each open list
-    tables: list[list[list[tuple[list[str], int]]]] = []
-    spans: list[int] = []
+    tables: list[list[list[Cell]]] = []
+    spans: list[tuple[int, int]] = []
     begun = False
     for kind, value, attributes in nested(page):
         flow = flows[-1]
@@ -269,7 +307,8 @@ def render(page: str) -> str:
                 tables[-1].append([])
             elif value in _CELLS and tables:
                 span = _SPAN.search(attributes)
-                spans.append(min(max(int(span[1]), 1), _MOST_SPANNED) if span else 1)
+                depth = _ROWS.search(attributes)
+                spans.append((min(max(int(span[1]), 1), _MOST_SPANNED) if span else 1, int(depth[1]) if depth else 1))
                 flows.append(Flow())
         else:
             if unseen:
@@ -278,7 +317,7 @@ def render(page: str) -> str:
             if value in _CELLS and tables and spans:
                 if not tables[-1]:
                     tables[-1].append([])
-                tables[-1][-1].append((flows.pop().done(), spans.pop()))
+                tables[-1][-1].append((flows.pop().done(), *spans.pop()))
                 continue
             if value in BLOCKS:
                 flow.close_line()

@@ -7,6 +7,8 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import pytest
+
 from intersettle.llm.html_text import page_texts, render
 from intersettle.llm.neighbours import nearest
 from intersettle.llm.personal_data import KINDS, find_personal_data, redact
@@ -113,3 +115,20 @@ def test_nearest_vectors(spark):
         assert len(got[q]) == 20 and q not in got[q]
         hits += len(set(best) & set(got[q]))
     assert set(got) == set(range(0, 600, 20)) and hits >= 0.9 * 600
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<html><head><title>t</title><p>Hello", "Hello"),
+        ("<head><meta charset=x><style>p{}</style>Hello<p>you", "Hello\n\nyou"),
+        ("<head><template><p>no</p></template><script>x</script></head><div>yes", "yes"),
+        ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g", "a  b  c\n   d  e\nf  g"),
+        ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d", "a  b\n   c\n   d"),
+        ("<table><tr><td>" + "x" * 60 + "<td>1<tr><td>y<td>2", "x" * 60 + "  1\ny" + " " * 61 + "2"),
+        ("<table><tr><td>" + "x" * 300 + "<td>1<tr><td>y<td>2", "x" * 300 + "\n" + " " * 202 + "1\ny" + " " * 201 + "2"),
+        ("<table><tr><th colspan=2>long head<th>z<tr><td>a<td>b<td>c", "long head  z\na  b       c"),
+    ],
+)
+def test_open_heads_and_wide_and_tall_cells_lose_no_text(page, text):
+    assert render(page) == text

@@ -128,22 +128,28 @@ def row_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def distinct_calls(calls: DataFrame, *needed: Column | str) -> DataFrame:
-    """The ``needed`` columns of every distinct row, nulls being equal.
+def row_digests(columns: list[str]) -> dict[str, Column]:
+    """Two columns that are equal just for rows equal in ``columns``, nulls being equal.
 
-    Rows are told apart by a 128-bit digest of all columns, so only the digest
-    and the needed columns are shuffled. The digest includes which columns are
-    null, as hashes pass over nulls.
+    Together they are a 128-bit digest, a fraction of a row to shuffle or keep. It
+    includes which columns are null, as hashes pass over nulls.
     """
-    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in calls.columns])
-    digests = [F.xxhash64(F.lit(i), nulls, *calls.columns).alias(f"_digest_{i}") for i in range(2)]
-    rows = calls.select(*needed, *digests).dropDuplicates(["_digest_0", "_digest_1"])
-    return rows.drop("_digest_0", "_digest_1")
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return {f"_digest_{i}": F.xxhash64(F.lit(i), nulls, *columns) for i in range(2)}
+
+
+def distinct_calls(calls: DataFrame, *needed: Column | str) -> DataFrame:
+    """The ``needed`` columns of every distinct row; only they and a digest are shuffled."""
+    digests = row_digests(calls.columns)
+    rows = calls.select(*needed, *[digest.alias(name) for name, digest in digests.items()])
+    return rows.dropDuplicates([*digests]).drop(*digests)
 
 
 def duplicate_files(calls: DataFrame) -> DataFrame:
     """Files holding the same call more than once."""
-    per_file = row_copies(calls).groupBy("file_id").agg(
+    digests = row_digests(calls.columns)
+    copies = calls.select("file_id", *[digest.alias(name) for name, digest in digests.items()])
+    per_file = copies.groupBy("file_id", *digests).agg(F.count(F.lit(1)).alias("copies")).groupBy("file_id").agg(
         F.sum("copies").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
     )

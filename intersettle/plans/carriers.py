@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from intersettle.session import fresh_folder
 from intersettle.sinks.loads import LOAD_ID, FILES_SCHEMA, finish_loads, live_loads, new_load_id, read_loads, write_load
-from intersettle.sinks.parquet import materialize, replace_slice
+from intersettle.sinks.parquet import materialize, passing_tables, replace_slice
 from intersettle.sources.carrier_csv import MASTER_TYPES, checked_carriers
 from intersettle.sources.tables import read_table
 
@@ -24,18 +24,19 @@ STORED_TYPES = {**MASTER_TYPES, "line": "string"}
 def merge_carriers(spark: SparkSession, lines: DataFrame, master: str, quarantine: str) -> None:
     """Merge delivered lines (``line``) into the master table; invalid ones go to the quarantine."""
     load_id = new_load_id()
-    checked = materialize(checked_carriers(lines), "carrier-lines")
-    rejects = checked.where("reason is not null").select("line", "reason")
-    replace_slice(rejects, quarantine, {LOAD_ID: load_id})
-    replaced = [r[LOAD_ID] for r in live_loads(spark, master).collect()]  # one at most
-
-    entries = checked.where("reason is null").select(*STORED_TYPES)
-    entries = entries.unionByName(read_loads(spark, master, STORED_TYPES).drop(LOAD_ID))
-    # Strings compare by their UTF-8 bytes.
-    newest = F.max(F.struct("update_time", "line", F.struct(*STORED_TYPES).alias("entry"))).getField("entry")
-    current = entries.groupBy(F.col("carrier_id").alias("_id")).agg(newest.alias("entry")).select("entry.*")
-    n = write_load(current, master, load_id)
-    finish_loads(spark, master, [(load_id, n)], spark.createDataFrame([], FILES_SCHEMA), rejects.count(), replaced)
+    with passing_tables(spark):
+        checked = materialize(checked_carriers(lines), "carrier-lines")
+        rejects = checked.where("reason is not null").select("line", "reason")
+        replace_slice(rejects, quarantine, {LOAD_ID: load_id})
+        replaced = [r[LOAD_ID] for r in live_loads(spark, master).collect()]  # one at most
+
+        entries = checked.where("reason is null").select(*STORED_TYPES)
+        entries = entries.unionByName(read_loads(spark, master, STORED_TYPES).drop(LOAD_ID))
+        # Strings compare by their UTF-8 bytes.
+        newest = F.max(F.struct("update_time", "line", F.struct(*STORED_TYPES).alias("entry"))).getField("entry")
+        current = entries.groupBy(F.col("carrier_id").alias("_id")).agg(newest.alias("entry")).select("entry.*")
+        n = write_load(current, master, load_id)
+        finish_loads(spark, master, [(load_id, n)], spark.createDataFrame([], FILES_SCHEMA), rejects.count(), replaced)
 
 
 def read_master(spark: SparkSession, master: str) -> DataFrame:

@@ -19,7 +19,7 @@ from intersettle.operators import detail as ops
 from intersettle.operators.parties import party_flags
 from intersettle.rules import DEFAULT_RULES, SettlementRules
 from intersettle.session import fresh_folder
-from intersettle.sinks.parquet import materialize
+from intersettle.sinks.parquet import materialize, passing_tables
 from intersettle.sources.tables import CALL_DETAIL, SETTLE_PARTY, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -52,16 +52,17 @@ def run_detail_job(
     paths; each table is replaced. Returns rows and seconds per summary.
     """
     calls = spark.read.parquet(store_path)
-    groups = materialize(ops.detail_hour_groups(calls, party_flags(parties, rules), rules), "detail-groups")
-    written = {}
-    for name, df in ops.summaries_from_groups(groups, rules=rules).items():
-        obs = Observation()
-        df.observe(
-            obs, F.count(F.lit(1)).alias("rows"), F.sum("seconds").alias("seconds")
-        ).write.mode("overwrite").parquet(targets[name])
-        metrics = obs.get
-        written[name] = (int(metrics["rows"]), metrics["seconds"])
-        log.info("detail summary %s: %d rows written to %s", name, metrics["rows"], targets[name])
+    with passing_tables(spark):
+        groups = materialize(ops.detail_hour_groups(calls, party_flags(parties, rules), rules), "detail-groups")
+        written = {}
+        for name, df in ops.summaries_from_groups(groups, rules=rules).items():
+            obs = Observation()
+            df.observe(
+                obs, F.count(F.lit(1)).alias("rows"), F.sum("seconds").alias("seconds")
+            ).write.mode("overwrite").parquet(targets[name])
+            metrics = obs.get
+            written[name] = (int(metrics["rows"]), metrics["seconds"])
+            log.info("detail summary %s: %d rows written to %s", name, metrics["rows"], targets[name])
     return written
 
 

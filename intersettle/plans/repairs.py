@@ -27,7 +27,7 @@ from intersettle.sinks.loads import (
     read_loads,
     write_load,
 )
-from intersettle.sinks.parquet import materialize, replace_slice
+from intersettle.sinks.parquet import materialize, passing_tables, replace_slice
 from intersettle.sources.switch_files import RAW_LAYOUT, parse_lines, typed_fields
 from intersettle.sources.tables import CALL_DETAIL, SWITCH_LINES, read_table
 
@@ -56,14 +56,15 @@ def import_calls(spark: SparkSession, calls: DataFrame, store: str) -> None:
     rows = _in_form(project_calls(calls)).hint("rebalance", "settle_month", "switch_id")
     # Rows of one load lie together, so that a filter on its id skips the others.
     write_load(rows.sortWithinPartitions("settle_month", "switch_id"), store, load_id, MONTH)
-    files = materialize(
-        calls.groupBy(load_id.alias(LOAD_ID), F.col("file_id").cast("string").alias("file")).agg(
-            F.count(F.lit(1)).alias("row_count")
-        ),
-        "imported-files",
-    )
-    loads = [(r[LOAD_ID], r["n"]) for r in files.groupBy(LOAD_ID).agg(F.sum("row_count").alias("n")).collect()]
-    finish_loads(spark, store, loads, files)
+    with passing_tables(spark):
+        files = materialize(
+            calls.groupBy(load_id.alias(LOAD_ID), F.col("file_id").cast("string").alias("file")).agg(
+                F.count(F.lit(1)).alias("row_count")
+            ),
+            "imported-files",
+        )
+        loads = [(r[LOAD_ID], r["n"]) for r in files.groupBy(LOAD_ID).agg(F.sum("row_count").alias("n")).collect()]
+        finish_loads(spark, store, loads, files)
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from intersettle.operators import statement as ops
 from intersettle.session import fresh_folder
-from intersettle.sinks.parquet import materialize, replace_table
+from intersettle.sinks.parquet import materialize, passing_tables, replace_table
 from intersettle.sources.tables import (
     ACCOUNT_TYPE,
     ACCT_ITEM,
@@ -109,11 +109,11 @@ def build_statement(
     ``(-1, message)`` when building failed.
     """
     try:
-        one = ledger.for_statement(ref_no, bureau)
-        schema = ops.base_lines(one.detail(), one.sdr()).drop("bureau_id", "line_type").schema
-        replace_table(spark.createDataFrame([], schema), work_table)
-        lines = one.all_lines()
-        replace_table(lines.drop("bureau_id", "line_type"), work_table)
+        with passing_tables(spark):
+            one = ledger.for_statement(ref_no, bureau)
+            schema = ops.base_lines(one.detail(), one.sdr()).drop("bureau_id", "line_type").schema
+            replace_table(spark.createDataFrame([], schema), work_table)
+            replace_table(one.all_lines().drop("bureau_id", "line_type"), work_table)
         return 1, spark.read.parquet(work_table)
     except Exception as exc:
         log.error("statement %s at bureau %s failed: %s", ref_no, bureau, exc)
@@ -189,7 +189,8 @@ def replace_statements(spark: SparkSession, root: str, table: str | None = None)
     """Fill a result table with every statement, replace it with a fresh
     build, and read it back: the table holds one build, not two."""
     table = table or fresh_folder(spark, "statements")
-    lines = Ledger.load(spark, root).all_lines()
-    replace_table(lines, table)
-    replace_table(lines, table)
+    with passing_tables(spark):
+        lines = Ledger.load(spark, root).all_lines()
+        replace_table(lines, table)
+        replace_table(lines, table)
     return spark.read.parquet(table)

@@ -12,10 +12,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from intersettle.session import delete_folder, fresh_folder
+
 
 def slice_path(table: str, partition: dict[str, object]) -> str:
     parts = "/".join(f"{k}={v}" for k, v in partition.items())
@@ -156,17 +162,37 @@ def write_new(df: DataFrame, path: str, num_files: int | None = 1, fmt: str = "p
     return int(obs.get["rows"])
 
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` stores in this block when it ends.
+
+    For jobs whose results are written by then, so that nothing reads them later.
+    """
+    folders: list[str] = []
+    token = _passing.set(folders)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for folder in folders:
+            delete_folder(spark, folder)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a new Parquet folder under the session's
     checkpoint root and return the stored table.
 
     This cuts lineage like ``checkpoint()``, but computes the plan once (a
     checkpoint of an uncached frame computes it a second time to write it),
-    and later reads get column pruning and file statistics.
+    and later reads get column pruning and file statistics. The table stays,
+    unless it is stored within ``passing_tables``.
     """
-    from intersettle.session import fresh_folder
-
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
+    if (folders := _passing.get()) is not None:
+        folders.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)

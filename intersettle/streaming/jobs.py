@@ -26,6 +26,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from intersettle.functions.calls import local_time
 from intersettle.operators import loads as load_ops
+from intersettle.operators.traffic import row_digests
 from intersettle.plans.loads import STORE_COLUMNS
 from intersettle.session import is_file
 from intersettle.sources.switch_files import RAW_LAYOUT, rejected_lines
@@ -89,8 +90,12 @@ def start_all(writers: list[DataStreamWriter], every: str | None = None) -> list
 
 
 def dedup_calls_stream(calls: DataFrame) -> DataFrame:
-    """First copy of every call: rows equal in all columns, nulls equal, are one call."""
-    return calls.dropDuplicates(CALL_COLUMNS)
+    """First copy of every call: rows equal in all columns, nulls equal, are one call.
+
+    The state keeps a digest of every call, not its columns.
+    """
+    digests = row_digests(CALL_COLUMNS)
+    return calls.withColumns(digests).dropDuplicates([*digests]).drop(*digests)
 
 
 def start_dedup(calls: DataFrame, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from intersettle.session import delete_folder
 from intersettle.streaming.jobs import call_time, start_all
 
 DEFAULT_HOURS = 6
@@ -85,8 +86,7 @@ def version_writer(output: str, hours: int) -> Callable[[DataFrame, int], None]:
         silences(spark.read.parquet(folders[0]), hours).write.mode("overwrite").parquet(folders[1])
         written.extend(folders)
         while len(written) > 2 * KEPT_VERSIONS:
-            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            delete_folder(spark, written.pop(0))
 
     return write
 

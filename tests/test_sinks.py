@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from intersettle.session import checkpoint_root, fresh_folder, path_exists
-from intersettle.sinks.parquet import append, materialize, read_slice, replace_slice, write_new
+from intersettle.sinks.parquet import append, materialize, passing_tables, read_slice, replace_slice, write_new
 from tests.conftest import rows_of_spark
 
 DDL = "bureau_id int, billing_cycle_id bigint, carrier int, seconds bigint"
@@ -98,3 +98,15 @@ def test_append_spreads_a_hot_value_of_identical_rows(spark):
     hot_files = [f for f in stored.inputFiles() if "billing_cycle_id=202401000" in f]
     assert len(hot_files) > 1
     assert stored.where(F.col("billing_cycle_id") == 202401000).count() == 400
+
+
+def test_passing_tables_go_when_their_job_ends(spark):
+    from intersettle.session import path_exists
+
+    df = spark.createDataFrame(ROWS, DDL)
+    folder = lambda stored: stored.inputFiles()[0].rsplit("/", 1)[0]
+    kept = folder(materialize(df, "kept"))
+    with passing_tables(spark):
+        passing = folder(materialize(df, "passing"))
+        assert path_exists(spark, passing)
+    assert path_exists(spark, kept) and not path_exists(spark, passing)

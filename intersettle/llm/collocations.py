@@ -31,6 +31,8 @@ TOP = 2000
 CHUNK_WORDS = 16
 #: Bits of the bitmap of frequent pairs: 16 MB, however many pairs there are.
 PAIR_BITS = 1 << 27
+#: Shares in which the phrases of a language are ranked first.
+SHARES = 100
 _BITMAP = 32768  # bits in one bitmap of Spark's bitmap functions
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -222,6 +224,11 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LON
         .agg(F.max("freq").alias("longer"))
     )
     kept = scored.join(inside, ["lang", "phrase"], "left").where("longer is null or longer < a")
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The first of each share of a language's phrases, then the first of these: no task ranks a whole language.
+    order = [F.desc("cut.score"), F.desc("a"), "phrase"]
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
+    ranked = kept.withColumn("share", share)
+    for keys in (["lang", "share"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        ranked = ranked.where(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

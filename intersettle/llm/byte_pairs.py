@@ -88,14 +88,15 @@ class BytePairs:
         return {r: t for t, r in self.ranks.items()}
 
     @cached_property
-    def whole(self) -> tuple[PerfectHash, list[bytes]]:
+    def whole(self) -> tuple[PerfectHash, list[bytes], list[tuple[int]]]:
+        """The hash of all tokens, and each place's token and id."""
         tokens = list(self.ranks)
         keys = _hashes(tokens)
         table = PerfectHash(keys)
-        placed = [b""] * len(tokens)
+        placed, ids = [b""] * len(tokens), [(0,)] * len(tokens)
         for token, place in zip(tokens, table.places(keys).tolist(), strict=True):
-            placed[place] = token
-        return table, placed
+            placed[place], ids[place] = token, (self.ranks[token],)
+        return table, placed, ids
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """Join the bytes of a piece, lowest rank first and leftmost among equals."""
@@ -124,11 +125,11 @@ class BytePairs:
         return tuple(out)
 
     def _resolve(self, pieces: list[str]) -> dict[str, tuple[int, ...]]:
-        table, placed = self.whole
+        table, placed, ids = self.whole
         raw = [p.encode() for p in pieces]
         places = table.places(_hashes(raw)).tolist()
         return {
-            p: (self.ranks[b],) if placed[at] == b else self.merge(b) for p, b, at in zip(pieces, raw, places, strict=True)
+            p: ids[at] if placed[at] == b else self.merge(b) for p, b, at in zip(pieces, raw, places, strict=True)
         }
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

@@ -7,9 +7,10 @@ holds the next words after it, as many as a phrase may reach over the cut; a phr
 belongs to the chunk in which it starts, so none counts twice. The distinct chunks
 with their frequencies are the dictionary; phrases are counted inside it, weighted.
 
-Words and pairs are counted first. A longer phrase is counted only where all its
-pairs are frequent enough. This is looked up in a bitmap of a fixed size: a wrong
-hit costs work but never changes a count.
+Pairs of words are counted first, by hash, as most of them are rare and their texts
+would fill the shuffle. A phrase is then counted by its text only where all its pairs
+are frequent enough. This is looked up in a bitmap of a fixed size: a wrong hit costs
+work but never changes a count.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ LONGEST = 5
 TOP = 2000
 #: Chunks begin at one of so many word pairs on average.
 CHUNK_WORDS = 16
+#: Hashes by which pairs are counted; a multiple of ``PAIR_BITS``. Few pairs share one, and it takes five bytes.
+PAIR_HASHES = 1 << 40
 #: Bits of the bitmap of frequent pairs: 16 MB, however many pairs there are.
 PAIR_BITS = 1 << 27
 #: Shares in which the phrases of a language are ranked first.
@@ -111,12 +114,46 @@ def chunk_dictionary(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
     return chunks.groupBy("lang", "chunk").agg(F.count(F.lit(1)).alias("freq"))
 
 
-def count_phrases(dictionary: DataFrame, shortest: int, longest: int, pairs: np.ndarray | None = None) -> DataFrame:
-    """(lang, words, phrase, freq) of all phrases that start in the chunks' own part.
+def _own(pieces: _Pieces, chunks: int) -> np.ndarray:
+    """Whether a word is in its chunk's own part, which ends where the next chunk begins: at the first cut after the first word."""
+    heads = np.searchsorted(pieces.text, np.arange(chunks))
+    cuts = _cuts(pieces)
+    cuts[heads] = False
+    seen = np.cumsum(cuts)
+    return seen == np.concatenate([[0], seen])[heads][pieces.text]
 
-    With ``pairs``, a bitmap, only phrases whose pairs are all in it.
+
+def frequent_pairs(dictionary: DataFrame, min_count: int) -> np.ndarray:
+    """A bitmap, ``PAIR_BITS`` bits in all, of the hashes of all pairs with ``min_count`` occurrences in any languages."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = _Pieces(batch.column(0))
+            if not len(pieces.starts):
+                continue
+            first = np.flatnonzero(_own(pieces, len(batch)) & (pieces.left > 1))
+            pairs = (pieces.pairs()[first] % np.uint64(PAIR_HASHES)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), batch.column(1).take(pa.array(pieces.text[first]))], ["pair", "freq"])
+
+    counts = dictionary.select("chunk", "freq").mapInArrow(run, "pair long, freq long").groupBy("pair").agg(F.sum("freq").alias("freq"))
+    # Spark numbers bitmaps from 1, and bits from 1 to _BITMAP within them.
+    bits = counts.where(F.col("freq") >= min_count).select((F.col("pair") % PAIR_BITS + 1).alias("bit"))
+    parts = bits.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
+    )
+    out = np.zeros(PAIR_BITS // 8, np.uint8)
+    for row in parts.toLocalIterator():
+        at = (row["part"] - 1) * _BITMAP // 8
+        out[at : at + _BITMAP // 8] = np.frombuffer(row["bits"], np.uint8)
+    return out
+
+
+def count_phrases(dictionary: DataFrame, longest: int, pairs: np.ndarray) -> DataFrame:
+    """(lang, words, phrase, freq) of all words and of the phrases whose pairs are all in the bitmap ``pairs``.
+
+    A phrase counts in the chunk in whose own part it starts.
     """
-    sent = None if pairs is None else dictionary.sparkSession.sparkContext.broadcast(pairs)
+    sent = dictionary.sparkSession.sparkContext.broadcast(pairs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,23 +161,13 @@ def count_phrases(dictionary: DataFrame, shortest: int, longest: int, pairs: np.
             n = len(pieces.starts)
             if not n:
                 continue
-            heads = np.searchsorted(pieces.text, np.arange(len(batch)))
-            # The own part ends where the next chunk begins: at the first cut after the first word.
-            cuts = _cuts(pieces)
-            cuts[heads] = False
-            seen = np.cumsum(cuts)
-            own = seen == np.concatenate([[0], seen])[heads][pieces.text]
-            alive = own
-            if sent is not None:
-                bit = pieces.pairs() % np.uint64(PAIR_BITS)
-                known = (sent.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            alive = _own(pieces, len(batch))
+            bit = pieces.pairs() % np.uint64(PAIR_BITS)
+            known = (sent.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
             for length in range(1, longest + 1):
                 if length > 1:
                     alive = alive & (pieces.left >= length)
-                    if sent is not None:
-                        alive[: n - length + 1] &= known[length - 2 : n - 1]
-                if length < shortest:
-                    continue
+                    alive[: max(n - length + 1, 0)] &= known[length - 2 : n - 1]
                 first = np.flatnonzero(alive)
                 rows = pa.array(pieces.text[first])
                 columns = [
@@ -155,27 +182,6 @@ def count_phrases(dictionary: DataFrame, shortest: int, longest: int, pairs: np.
     return found.groupBy("lang", "words", "phrase").agg(F.sum("freq").alias("freq"))
 
 
-def _pair_bitmap(pairs: DataFrame) -> np.ndarray:
-    """The bitmap of the given pairs, ``PAIR_BITS`` bits in all."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pieces = _Pieces(batch.column(0))
-            bits = pieces.pairs()[pieces.left > 1] % np.uint64(PAIR_BITS)
-            yield pa.RecordBatch.from_arrays([pa.array(bits.astype(np.int64))], ["bit"])
-
-    # Spark numbers bitmaps from 1, and bits from 1 to _BITMAP within them.
-    bits = pairs.select("phrase").mapInArrow(run, "bit long").select((F.col("bit") + 1).alias("bit"))
-    parts = bits.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
-    )
-    out = np.zeros(PAIR_BITS // 8, np.uint8)
-    for row in parts.toLocalIterator():
-        at = (row["part"] - 1) * _BITMAP // 8
-        out[at : at + _BITMAP // 8] = np.frombuffer(row["bits"], np.uint8)
-    return out
-
-
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST, top: int = TOP) -> DataFrame:
     """The ``top`` phrases of each language: lang, rank, phrase, a, l, r, n, score.
 
@@ -188,14 +194,11 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LON
     count each time, and other columns are ignored.
     """
     dictionary = stored(chunk_dictionary(docs, longest), "chunks")
-    short = stored(count_phrases(dictionary, 1, 2).where((F.col("words") == 1) | (F.col("freq") >= min_count)), "words-and-pairs")
-    sizes = short.where("words = 1").groupBy("lang").agg(F.sum("freq").alias("n"))
-    frequent = short.where(F.col("freq") >= min_count)
-    if longest > 2:
-        bitmap = _pair_bitmap(frequent.where("words = 2"))
-        longer = count_phrases(dictionary, 3, longest, bitmap).where(F.col("freq") >= min_count)
-        frequent = frequent.unionByName(longer)
-    frequent = stored(frequent, "frequent-phrases")
+    counted = count_phrases(dictionary, longest, frequent_pairs(dictionary, min_count))
+    # Rare words are kept for the size of their language.
+    frequent = stored(counted.where((F.col("words") == 1) | (F.col("freq") >= min_count)), "words-and-phrases")
+    sizes = frequent.where("words = 1").groupBy("lang").agg(F.sum("freq").alias("n"))
+    frequent = frequent.where(F.col("freq") >= min_count)
     candidates = frequent.where("words > 1").withColumn("w", F.split("phrase", " "))
 
     # Every part of a frequent phrase is as frequent, so its count is at hand.

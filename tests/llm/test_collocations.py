@@ -7,8 +7,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from intersettle.llm.collocations import collocations
+from intersettle.llm.collocations import chunk_dictionary, collocations, count_phrases, frequent_pairs
 
 
 def brute_force(rows: list[tuple], least: int, top: int) -> list[tuple]:
@@ -69,3 +70,17 @@ def test_collocations_match_brute_force(spark, top):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
+
+
+def test_only_words_and_frequent_pairs_are_counted_by_text(spark):
+    docs = spark.createDataFrame(made_up_documents(), "doc_id long, text string, lang string")
+    dictionary = chunk_dictionary(docs.withColumn("lang", F.lit("en"))).cache()
+    counted = count_phrases(dictionary, 2, frequent_pairs(dictionary, 20))
+    assert counted.where("words = 1 and freq < 20").count() > 0
+    assert counted.where("words = 2 and freq >= 20").count() > 0
+    assert counted.where("words = 2 and freq < 20").count() == 0
+
+
+def test_fewer_words_than_the_longest_phrase(spark):
+    docs = spark.createDataFrame([(1, "two words", "en")], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in collocations(docs, min_count=1).collect()] == [("en", 1, "two words", 1, 1, 1, 2, 2000)]

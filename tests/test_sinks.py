@@ -86,6 +86,15 @@ def test_file_slots_follow_row_counts():
     assert len(set(firsts)) == len(firsts)
 
 
+def test_capped_append_gives_each_task_one_value(spark):
+    from intersettle.sinks.parquet import cap_files
+
+    df = spark.createDataFrame([(1, 202300000 + m * 1000, 10, i) for m in range(12) for i in range(20)], DDL)
+    tasks = cap_files(df, 24, ["billing_cycle_id"]).groupBy(F.spark_partition_id().alias("task"))
+    values = tasks.agg(F.count_distinct("billing_cycle_id").alias("n")).collect()
+    assert len(values) > 12 and {r.n for r in values} == {1}
+
+
 def test_append_spreads_a_hot_value_of_identical_rows(spark):
     table = fresh_folder(spark, "append-hot")
     # Made-up rows: one row copied 400 times over eight partitions, plus

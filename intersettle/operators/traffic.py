@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from intersettle.functions.calls import call_date_number, ceil_minutes, cycle_month
 from intersettle.rules import DEFAULT_RULES, SettlementRules
+from intersettle.sinks.parquet import materialize
 
 
 # Checks of the call store, in report order.
@@ -202,14 +203,28 @@ def quality_failures(
     """Failing rows with the name of the check and ``occurrences``, the
     number of stored rows each quarantine row stands for.
 
-    Every check depends only on the row's content, so identical rows are
-    first combined with their copy count (a partially aggregated grouping,
-    the one shuffle) and checked once: a distinct row appears once per
-    failed check with ``occurrences`` its copies, and once under
-    ``repeated_row`` with its copies beyond the first. The calls are read
-    once, and a row repeated a billion times is still a few quarantine rows.
+    A distinct row appears once per failed check with ``occurrences`` its
+    copies, and once under ``repeated_row`` with its copies beyond the first,
+    so a row repeated a billion times is still a few quarantine rows.
+
+    Copies are found by a hash of the row. Only rows whose hash occurs more
+    than once are then grouped by all columns, which also tells apart
+    different rows with one hash; the others are checked as they are read.
+    Grouping every row would hold whole rows of a task in memory.
     """
-    per_row = failed_checks(row_copies(calls), parties, destinations, rules)
+    keyed = calls.withColumn("_key", F.xxhash64(*calls.columns))
+    hashes = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("copies"))
+    # Stored, so that Spark knows its size and sends a short list to all tasks.
+    shared = materialize(hashes.where(F.col("copies") > 1).select("_key"), "repeated-calls")
+    single = (
+        failed_checks(keyed, parties, destinations, rules)
+        .where(F.size("_failed") > 0)
+        .join(shared, "_key", "left_anti")
+        .drop("_key")
+        .withColumn("copies", F.lit(1).cast("bigint"))
+    )
+    grouped = row_copies(keyed.join(shared, "_key", "left_semi").drop("_key"))
+    per_row = single.unionByName(failed_checks(grouped, parties, destinations, rules))
     entry_type = "array<struct<check:string,occurrences:bigint>>"
     row_checks = F.transform(
         "_failed",

@@ -291,3 +291,23 @@ def test_quality_quarantine_keeps_a_repeated_row_once(spark):
     assert counts["negative_duration"] == 1 + 5 * int((row["duration"] or 0) < 0)
     assert counts["bad_hour"] >= 1
     assert sum(counts.values()) == failures.agg(F.sum("occurrences")).first()[0]
+
+
+def test_quality_groups_only_repeated_rows_by_all_columns(spark, monkeypatch):
+    import os
+
+    from intersettle.operators import traffic as traffic_ops
+    from intersettle.sources.tables import CALL_DETAIL, DEST_CODE, SETTLE_PARTY, read_table
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    stored = read_table(spark, root, CALL_DETAIL)
+    row = stored.limit(1).collect()[0].asDict()
+    # Made-up calls: one row three times and twenty different ones.
+    calls = spark.createDataFrame([row] * 3 + [{**row, "duration": -i} for i in range(1, 21)], stored.schema)
+    grouped, row_copies = [], traffic_ops.row_copies
+    monkeypatch.setattr(traffic_ops, "row_copies", lambda df: grouped.append(df.count()) or row_copies(df))
+    failures = traffic_ops.quality_failures(
+        calls, read_table(spark, root, SETTLE_PARTY), read_table(spark, root, DEST_CODE)
+    )
+    assert grouped == [3]
+    assert failures.where("check = 'negative_duration'").agg(F.sum("occurrences")).first()[0] >= 20

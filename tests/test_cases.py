@@ -294,20 +294,19 @@ def test_quality_quarantine_keeps_a_repeated_row_once(spark):
 
 
 def test_quality_groups_only_repeated_rows_by_all_columns(spark, monkeypatch):
-    import os
-
     from intersettle.operators import traffic as traffic_ops
-    from intersettle.sources.tables import CALL_DETAIL, DEST_CODE, SETTLE_PARTY, read_table
 
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    stored = read_table(spark, root, CALL_DETAIL)
-    row = stored.limit(1).collect()[0].asDict()
     # Made-up calls: one row three times and twenty different ones.
-    calls = spark.createDataFrame([row] * 3 + [{**row, "duration": -i} for i in range(1, 21)], stored.schema)
+    row = ("01-02-2024", 5, 60, 1, 7, 9, 202402000)
+    calls = spark.createDataFrame(
+        [row] * 3 + [(*row[:2], -i, *row[3:]) for i in range(1, 21)],
+        "start_date string, start_hh int, duration int, direction int, trans_co int, s_destination_id int, settle_month int",
+    )
     grouped, row_copies = [], traffic_ops.row_copies
     monkeypatch.setattr(traffic_ops, "row_copies", lambda df: grouped.append(df.count()) or row_copies(df))
     failures = traffic_ops.quality_failures(
-        calls, read_table(spark, root, SETTLE_PARTY), read_table(spark, root, DEST_CODE)
+        calls, spark.createDataFrame([(7,)], "cust_id int"), spark.createDataFrame([(9,)], "destination_id int")
     )
     assert grouped == [3]
-    assert failures.where("check = 'negative_duration'").agg(F.sum("occurrences")).first()[0] >= 20
+    counts = {r.check: r.failing_rows for r in traffic_ops.quality_counts(failures).collect() if r.failing_rows}
+    assert counts == {"negative_duration": 20, "repeated_row": 2}

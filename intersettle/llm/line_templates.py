@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intersettle.llm.quality import let, words_of
+from intersettle.llm.quality import let
 from intersettle.llm.tables import stored
 
 #: Leading tokens that lead to a leaf.
@@ -31,18 +31,30 @@ DOCUMENTS = 10
 OWN = 0.2
 
 _FIELD = "<*>"
+#: Characters between words, other than the space and the end of a line.
+_SPACES = "\t\v\f\r"
+
+
+def _masked(token: Column) -> Column:
+    return F.when(token.rlike("[0-9]"), _FIELD).otherwise(token)
 
 
 def _tokens(words: Column) -> Column:
-    return F.transform(words, lambda t: F.when(t.rlike("[0-9]"), _FIELD).otherwise(t))
+    return F.transform(words, _masked)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """(doc_id, digest, chars, place, length, tokens, leaf): one row for each line with tokens."""
-    rows = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("place"), F.length(x).alias("length"), words_of(x).alias("tokens")))
-    split = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.length("text").alias("chars"), F.explode(rows).alias("x"))
-    split = split.select("doc_id", "digest", "chars", "x.*").where(F.size("tokens") > 0)
-    return split.withColumn("leaf", F.xxhash64(F.size("tokens"), _tokens(F.slice("tokens", 1, LEAD))))
+    spaced = F.col("text")
+    for space in _SPACES:
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    # Digest and length are taken before the lines part, or they would be taken for each line.
+    texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.length("text").alias("chars"), spaced.alias("text"))
+    lines = texts.select("doc_id", "digest", "chars", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.trim("line") != "")
+    tokens = F.array_remove(F.split("line", " "), "")
+    lines = lines.select("doc_id", "digest", "chars", "place", F.length("line").alias("length"), tokens.alias("tokens"))
+    lead = [_masked(F.get("tokens", F.lit(i))) for i in range(LEAD)]
+    return lines.withColumn("leaf", F.xxhash64(F.size("tokens"), *lead))
 
 
 def _common(lines: DataFrame, key: str, documents: int) -> DataFrame:

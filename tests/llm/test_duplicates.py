@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from intersettle.llm.line_templates import drop_recurring_lines
+from intersettle.llm.line_templates import _lines, drop_recurring_lines
 from intersettle.llm.near_duplicates import near_duplicates
 from intersettle.llm.repeats import _verdicts, remove_repeats
 from intersettle.llm.tables import components, whole_groups
@@ -140,3 +140,16 @@ def test_short_lines_recur_too(spark):
 def test_rows_of_figures_stay(spark):
     texts = [f"{own_line(i)}\n{i} {7 * i} {90 - i}\n{i}" for i in range(12)]
     assert kept_texts(spark, texts) == texts
+
+
+def test_any_space_parts_the_words_of_a_recurring_line(spark):
+    spaces = [" ", "\t", "\v", "\f", "\r", " \t "]
+    texts = [f"{own_line(i)}\n \t\r\n{spaces[i % 6]}Read{spaces[i % 6]}more\r" for i in range(12)]
+    assert kept_texts(spark, texts) == [f"{own_line(i)}\n \t\r" for i in range(12)]
+
+
+def test_lines_repeat_no_work_on_their_whole_text(documents, capsys):
+    _lines(documents).explain()
+    for_each_line, for_each_text = capsys.readouterr().out.split("Generate ")
+    assert "text#" not in for_each_line and "text#" in for_each_text
+    assert "lambda" not in for_each_line + for_each_text
